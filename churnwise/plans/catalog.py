@@ -41,6 +41,23 @@ KEYS: dict[str, list[str]] = {
     "build_log_feature_table": ["msno"],
     "build_features_v1": ["msno"],
     "build_features_v2": ["msno"],
+    "binary_metrics": ["model"],
+    "roc_auc": ["model"],
+    "average_precision": ["model"],
+    "roc_curve": ["model", "point"],
+    "pr_curve": ["model", "point"],
+    "confusion_matrix": ["model"],
+    "classification_report": ["model", "row_name"],
+    "threshold_sweep": ["model", "threshold"],
+    "recall_precision_at_k": ["model", "k"],
+    "gains_curve": ["model", "k"],
+    "at_k_pivot": ["metric", "k"],
+    "model_leaderboard": ["source", "model", "feature_set"],
+    "metrics_report": ["model"],
+    "risk_tiers": ["model", "risk_tier"],
+    "churn_ranking": ["model", "msno"],
+    "top_percent_lists": ["model", "pct", "msno"],
+    "risk_ranking_export": ["model", "msno"],
 }
 
 QUERIES = {name: getattr(jobs, name) for name in KEYS}

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.operators import evaluation as E
 from churnwise.operators import logs as L
 from churnwise.operators import members as M
 from churnwise.operators import payments as P
+from churnwise.operators import ranking as R
 from churnwise.operators import sampling as S
 from churnwise.plans import features as FT
 from churnwise.sources import RawTables, output_dir, write_table
@@ -178,3 +180,98 @@ def build_features_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     _checked(t)
     return _publish(spark, FT.features_v2(t.labels, t.members, t.payments, t.logs), "features_v2")
+
+
+# Scores: evaluation and ranking ----------------------------------------------------------
+
+
+SCORED_MODELS = ["gbt_v2", "forest_v1", "logit_v0"]
+"""Models present in the stored scores table, in report column order."""
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return E.scored_users(t.scores, t.labels)
+
+
+def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.binary_metrics(_scored(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.ranking_metrics(E.score_curve(_scored(spark, data_dir))).select("model", "roc_auc")
+
+
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.ranking_metrics(E.score_curve(_scored(spark, data_dir))).select("model", "average_precision")
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.roc_curve(E.score_curve(_scored(spark, data_dir)))
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.pr_curve(E.score_curve(_scored(spark, data_dir)))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.confusion_matrix(_scored(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.classification_report(_scored(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.threshold_sweep(_scored(spark, data_dir))
+
+
+def recall_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.recall_precision_at_k(_scored(spark, data_dir))
+
+
+def gains_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.gains_curve(_scored(spark, data_dir))
+
+
+def at_k_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.at_k_pivot(E.recall_precision_at_k(_scored(spark, data_dir)), SCORED_MODELS)
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return E.model_leaderboard(E.binary_metrics(E.scored_users(t.scores, t.labels)), t.past_results)
+
+
+def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One metrics record per model, written as JSON lines."""
+    rec = E.metrics_record(_scored(spark, data_dir))
+    path = output_dir(spark, "metrics_report")
+    write_table(rec, path, fmt="json", name="metrics_report")
+    return rec
+
+
+def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.risk_tiers(_scored(spark, data_dir))
+
+
+def churn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.churn_ranking(_scored(spark, data_dir))
+
+
+def top_percent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.top_percent_lists(R.churn_ranking(_scored(spark, data_dir)))
+
+
+def risk_ranking_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ranking, one list per top percentage and the tier counts; return the ranking."""
+    scored = _scored(spark, data_dir)
+    cutoffs = R.tier_cutoffs(scored)
+    ranking = R.churn_ranking(scored, cutoffs)
+    base = output_dir(spark, "risk_ranking_export")
+    write_table(ranking, f"{base}/ranking", name="ranking")
+    ranking = spark.read.parquet(f"{base}/ranking")
+    lists = R.top_percent_lists(ranking)
+    write_table(lists, f"{base}/top_percent", partition_by=["pct"], name="top_percent_lists")
+    write_table(R.risk_tiers(scored, cutoffs), f"{base}/tier_counts", name="tier_counts")
+    return ranking
