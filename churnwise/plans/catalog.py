@@ -58,6 +58,21 @@ KEYS: dict[str, list[str]] = {
     "churn_ranking": ["model", "msno"],
     "top_percent_lists": ["model", "pct", "msno"],
     "risk_ranking_export": ["model", "msno"],
+    "null_profile": ["table_name", "column_name"],
+    "describe_columns": ["table_name", "column_name"],
+    "describe_text_columns": ["table_name", "column_name"],
+    "distinct_counts": ["table_name", "column_name"],
+    "value_counts": ["table_name", "column_name", "value"],
+    "duplicate_audit": ["table_name"],
+    "duplicate_payment_rows": ["txn_seq"],
+    "key_overlap": ["table_name"],
+    "plan_duration_audit": [],
+    "temporal_coverage": ["table_name"],
+    "top_payments": ["list_name", "position"],
+    "class_means": ["feature"],
+    "target_correlation": ["feature"],
+    "churn_by_log_presence": ["group"],
+    "class_histograms": ["feature", "is_churn", "bin"],
 }
 
 QUERIES = {name: getattr(jobs, name) for name in KEYS}

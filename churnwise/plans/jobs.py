@@ -14,6 +14,7 @@ from churnwise.operators import evaluation as E
 from churnwise.operators import logs as L
 from churnwise.operators import members as M
 from churnwise.operators import payments as P
+from churnwise.operators import profile as PR
 from churnwise.operators import ranking as R
 from churnwise.operators import sampling as S
 from churnwise.plans import features as FT
@@ -275,3 +276,99 @@ def risk_ranking_export(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(lists, f"{base}/top_percent", partition_by=["pct"], name="top_percent_lists")
     write_table(R.risk_tiers(scored, cutoffs), f"{base}/tier_counts", name="tier_counts")
     return ranking
+
+
+# Profiles and audits ---------------------------------------------------------------------
+
+PROFILED = ("churn_labels", "member_profiles", "payment_events", "listening_logs", "model_scores")
+"""Raw tables covered by the column profiles."""
+
+CATEGORICAL = {
+    "churn_labels": ["is_churn"],
+    "member_profiles": ["city", "gender", "registered_via"],
+    "payment_events": ["payment_method_id", "payment_plan_days", "is_auto_renew", "is_cancel"],
+}
+"""Categorical columns whose value frequencies are profiled."""
+
+TOP_LISTS = {"expiry": ("membership_expire_date", 40), "amount": ("actual_amount_paid", 10), "plan_days": ("payment_plan_days", 30)}
+"""Top payment lists: name → (column, rows)."""
+
+
+def _profiled(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _tables(spark, data_dir)
+    return {name: t.table(name) for name in PROFILED}
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.null_profile(_profiled(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.describe_columns(_profiled(spark, data_dir))
+
+
+def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.describe_text_columns(_profiled(spark, data_dir))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.distinct_counts(_profiled(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return PR.value_counts({name: (t.table(name), cols) for name, cols in CATEGORICAL.items()})
+
+
+def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    pay = [c for c in t.payments.columns if c != "txn_seq"]
+    return PR.duplicate_audit({"payment_events": (t.payments, pay), "listening_logs": (t.logs, t.logs.columns)})
+
+
+def duplicate_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _tables(spark, data_dir).payments
+    return PR.duplicate_rows(p, [c for c in p.columns if c != "txn_seq"])
+
+
+def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return PR.key_overlap(t.labels, {"member_profiles": t.members, "payment_events": t.payments,
+                                     "listening_logs": t.logs, "model_scores": t.scores})
+
+
+def plan_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.plan_duration_audit(_tables(spark, data_dir).payments)
+
+
+def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return PR.temporal_coverage({"payment_events": (t.payments, "transaction_date"), "listening_logs": (t.logs, "date")})
+
+
+def top_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.top_rows(_tables(spark, data_dir).payments, TOP_LISTS)
+
+
+def _features_v2_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return FT.features_v2(t.labels, t.members, t.payments, t.logs)
+
+
+def class_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.class_means(_features_v2_frame(spark, data_dir), FT.FEATURES_V2)
+
+
+def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.target_correlation(_features_v2_frame(spark, data_dir), FT.FEATURES_V2)
+
+
+def churn_by_log_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return PR.churn_by_presence(t.labels, t.logs)
+
+
+def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    feats = L.cohort_log_features(t.labels, t.logs).join(t.labels.select("msno", "is_churn"), "msno")
+    return PR.class_histograms(feats, L.LOG_FEATURES_V1)
