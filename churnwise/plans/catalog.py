@@ -73,6 +73,12 @@ KEYS: dict[str, list[str]] = {
     "target_correlation": ["feature"],
     "churn_by_log_presence": ["group"],
     "class_histograms": ["feature", "is_churn", "bin"],
+    "approx_daily_listeners": ["log_date"],
+    "approx_log_quantiles": ["column_name"],
+    "approx_risk_tier_cutoffs": ["model"],
+    "approx_roc_auc": ["model"],
+    "payment_ingest_validation": ["reason"],
+    "log_ingest_validation": ["reason"],
 }
 
 QUERIES = {name: getattr(jobs, name) for name in KEYS}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.operators import approx as A
 from churnwise.operators import evaluation as E
 from churnwise.operators import logs as L
 from churnwise.operators import members as M
@@ -17,6 +18,7 @@ from churnwise.operators import payments as P
 from churnwise.operators import profile as PR
 from churnwise.operators import ranking as R
 from churnwise.operators import sampling as S
+from churnwise.operators import validation as V
 from churnwise.plans import features as FT
 from churnwise.sources import RawTables, output_dir, write_table
 
@@ -372,3 +374,44 @@ def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     feats = L.cohort_log_features(t.labels, t.logs).join(t.labels.select("msno", "is_churn"), "msno")
     return PR.class_histograms(feats, L.LOG_FEATURES_V1)
+
+
+# Approximate statistics ------------------------------------------------------------------
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.daily_listeners(_tables(spark, data_dir).logs)
+
+
+def approx_log_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.log_quantiles(_tables(spark, data_dir).logs)
+
+
+def approx_risk_tier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.tier_cutoffs(_scored(spark, data_dir))
+
+
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.binned_roc_auc(_scored(spark, data_dir))
+
+
+# Ingest validation -----------------------------------------------------------------------
+
+def _validate(spark: SparkSession, classified: DataFrame, clean: DataFrame, job: str) -> DataFrame:
+    base = output_dir(spark, job)
+    write_table(clean, f"{base}/clean", name=f"{job} clean rows")
+    write_table(classified.filter(F.col("reason") != V.OK), f"{base}/quarantine", name=f"{job} quarantine")
+    ok = spark.read.parquet(f"{base}/clean").select("msno", F.lit(V.OK).alias("reason"))
+    bad = spark.read.parquet(f"{base}/quarantine").select("msno", "reason")
+    return V.reason_counts(ok.unionByName(bad))
+
+
+def payment_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean payments and quarantined rows; return rows and users per reason."""
+    c = V.classify_payments(_tables(spark, data_dir).payments)
+    return _validate(spark, c, V.clean_payments(c), "payment_ingest_validation")
+
+
+def log_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean log rows and quarantined rows; return rows and users per reason."""
+    c = V.classify_logs(_tables(spark, data_dir).logs)
+    return _validate(spark, c, V.clean_logs(c), "log_ingest_validation")
