@@ -21,7 +21,8 @@ def build_session(app: str = "churnwise", master: str | None = None, shuffle_par
           .config("spark.sql.adaptive.skewJoin.enabled", "true")
           .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
           .config("spark.sql.session.timeZone", "UTC")
-          .config("spark.ui.enabled", "false"))
+          .config("spark.ui.enabled", "false")
+          .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()

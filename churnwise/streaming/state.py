@@ -1,0 +1,45 @@
+"""Versioned tables written by micro-batches, safe to replay.
+
+Each micro-batch writes its output under a folder named after its batch id,
+replacing whatever an earlier attempt of the same batch left there, and
+then records the batch id in a commit log.  Readers only trust versions in
+the commit log, so a batch that failed half-way is invisible, and a replayed
+batch (Structured Streaming replays the last uncommitted batch with the same
+input after a restart) rewrites the same folder: nothing is counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    try:
+        r = spark.read
+        if schema:
+            r = r.schema(schema)
+        return r.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Latest committed batch id (below `before` when given), or None."""
+    log = read_or_none(spark, f"{root}/_commits", "batch_id long")
+    if log is None:
+        return None
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    row = log.agg(F.max("batch_id").alias("m")).collect()[0]
+    return row["m"]
+
+
+def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/_commits")
+
+
+def committed_ids(spark: SparkSession, root: str) -> DataFrame | None:
+    log = read_or_none(spark, f"{root}/_commits", "batch_id long")
+    return None if log is None else log.select("batch_id").distinct()
