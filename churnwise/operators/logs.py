@@ -120,9 +120,18 @@ def user_log_stats(logs: DataFrame, widths: tuple[int, ...] = WINDOW_WIDTHS) ->
     return agg
 
 
-def with_log_recency(stats: DataFrame) -> DataFrame:
+def reference_date(logs: DataFrame) -> DataFrame:
+    """One row: the latest valid day in the whole log table.
+
+    A plain scan of the date column with a map-side max: no shuffle, and
+    Parquet reads only that (dictionary-encoded) column.
+    """
+    return logs.agg(F.max(parse_ymd("date")).alias("_ref_date"))
+
+
+def with_log_recency(stats: DataFrame, logs: DataFrame) -> DataFrame:
     """Add days since the user's last valid day, measured from the table's last valid day."""
-    ref = stats.agg(F.max("last_date").alias("_ref_date"))
+    ref = reference_date(logs)
     days = F.datediff("_ref_date", "last_date")
     return (stats.crossJoin(F.broadcast(ref))
             .withColumn("days_since_last_log", days)
@@ -147,11 +156,11 @@ def with_log_engagement(stats: DataFrame, widths: tuple[int, ...] = WINDOW_WIDTH
 
 def user_log_features(logs: DataFrame, widths: tuple[int, ...] = WINDOW_WIDTHS) -> DataFrame:
     """Every per-user log feature, for each user in the log table."""
-    return with_log_engagement(with_log_recency(user_log_stats(logs, widths)), widths)
+    return with_log_engagement(with_log_recency(user_log_stats(logs, widths), logs), widths)
 
 
 def log_aggregates(logs: DataFrame) -> DataFrame:
-    return with_log_recency(user_log_stats(logs)).select(
+    return with_log_recency(user_log_stats(logs), logs).select(
         "msno", "total_secs_sum", "total_secs_mean", "num_100_sum", "num_unq_sum", "num_unq_mean",
         "active_days", "peak_day_secs", "secs_std", "days_since_last_log", "has_recent_activity")
 

@@ -17,6 +17,7 @@ from churnwise.operators import payments as P
 from churnwise.operators.members import clean_members
 from churnwise.operators.prefix import exact_quantiles
 from churnwise.operators.sampling import calibration_sample
+from churnwise.session import work_dir
 
 BASE_FEATURES = (
     "txn_count", "has_txn_history", "auto_renew_last", "payment_plan_days_last", "plan_list_price_last",
@@ -88,21 +89,32 @@ def baseline_table(labels: DataFrame, members: DataFrame, payments: DataFrame, c
     )
 
 
-def _user_table(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str) -> DataFrame:
-    base = baseline_table(labels, members, payments, cutoff)
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a user-level table to the shared checkpoint folder and read it back.
+
+    Used where a table feeds both a global scalar (a sentinel, a median) and
+    the final join: the scalar then scans the small user-level table instead
+    of recomputing it from the raw events, and the lineage is cut.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _user_table(labels: DataFrame, members: DataFrame, payments: DataFrame, log_features: DataFrame, cutoff: str) -> DataFrame:
+    base = materialize(baseline_table(labels, members, payments, cutoff))
     users = P.with_txn_derived(P.with_txn_recency(base, cutoff))
-    return users.join(L.user_log_features(logs), "msno", "left")
+    return users.join(log_features, "msno", "left")
 
 
 def usage_median(labels: DataFrame, logs: DataFrame, sample: DataFrame | None = None,
-                 train_fraction: float = 0.8, seed: int = SEED) -> DataFrame:
+                 train_fraction: float = 0.8, seed: int = SEED, log_stats: DataFrame | None = None) -> DataFrame:
     """One row: the median `total_secs_sum` (0 without logs) over the calibration sample.
 
     The median is an exact order statistic read through `prefix`, so the
     sample is never gathered into one buffer.  0 when the sample is empty.
     """
     sample = sample if sample is not None else calibration_sample(labels, train_fraction, seed)
-    secs = L.user_log_stats(logs).select("msno", "total_secs_sum")
+    secs = (log_stats if log_stats is not None else L.user_log_stats(logs)).select("msno", "total_secs_sum")
     vals = sample.select("msno").join(secs, "msno", "left").select(
         F.coalesce("total_secs_sum", F.lit(0.0)).alias("v"))
     q = exact_quantiles(vals, [], "v", {"median": 0.5})
@@ -139,18 +151,20 @@ def _feature_matrix(users: DataFrame, features: tuple[str, ...]) -> DataFrame:
 
 def features_v1(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """The 26-feature training table."""
-    return _feature_matrix(_user_table(labels, members, payments, logs, cutoff), FEATURES_V1)
+    return _feature_matrix(_user_table(labels, members, payments, L.user_log_features(logs), cutoff), FEATURES_V1)
 
 
 def features_v2(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF,
                 train_fraction: float = 0.8, seed: int = SEED) -> DataFrame:
     """The 44-feature training table with windowed usage and interaction flags."""
-    users = _user_table(labels, members, payments, logs, cutoff)
-    median = usage_median(labels, logs, train_fraction=train_fraction, seed=seed)
+    log_features = materialize(L.user_log_features(logs))
+    users = _user_table(labels, members, payments, log_features, cutoff)
+    median = usage_median(labels, logs, train_fraction=train_fraction, seed=seed, log_stats=log_features)
     return _feature_matrix(with_interaction_flags(users, median), FEATURES_V2)
 
 
 def interaction_flags(labels: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     pay = P.cohort_payment_table(labels, payments, cutoff).select("msno", "auto_renew_last", "has_recent_txn")
-    users = pay.join(L.user_log_features(logs).select("msno", "total_secs_sum", "has_recent_activity"), "msno", "left")
-    return with_interaction_flags(users, usage_median(labels, logs)).select("msno", *INTERACTION_FEATURES)
+    log_features = materialize(L.user_log_features(logs).select("msno", "total_secs_sum", "has_recent_activity"))
+    users = pay.join(log_features, "msno", "left")
+    return with_interaction_flags(users, usage_median(labels, logs, log_stats=log_features)).select("msno", *INTERACTION_FEATURES)

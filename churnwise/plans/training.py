@@ -25,6 +25,9 @@ log = logging.getLogger("churnwise")
 
 TXN15 = FT.BASE_FEATURES + FT.TXN_FEATURES
 
+ROWS_PER_PARTITION = 200_000
+"""Training rows per partition of a training frame."""
+
 FEATURE_GROUPS = {
     "logs": FT.L.LOG_FEATURES_V1,
     "txn-new": FT.TXN_FEATURES,
@@ -78,9 +81,21 @@ class ModelLab:
         return self._keep("v2", FT.features_v2(t.labels, t.members, t.payments, t.logs))
 
     def frame(self, feature_set: str) -> DataFrame:
-        cols = FT.FEATURE_SETS[feature_set]
-        source = self.features_v2 if feature_set == "v2_44" else self.features_v1
-        return self._keep(f"frame_{feature_set}", MD.training_frame(source, self.split, self.weights, cols))
+        """The persisted training frame of a feature set, split into partitions sized by its rows.
+
+        MLlib tree learners run several small jobs per tree level, so tiny
+        tables train fastest in one partition; large ones get one partition
+        per `ROWS_PER_PARTITION` rows, up to the cluster's parallelism.
+        """
+        key = f"frame_{feature_set}"
+        if key not in self._frames:
+            cols = FT.FEATURE_SETS[feature_set]
+            source = self.features_v2 if feature_set == "v2_44" else self.features_v1
+            df = MD.training_frame(source, self.split, self.weights, cols)
+            n = self.split.count()
+            parts = max(1, min(-(-n // ROWS_PER_PARTITION), self.spark.sparkContext.defaultParallelism))
+            self._frames[key] = df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._frames[key]
 
     def train(self, feature_set: str) -> DataFrame:
         return self.frame(feature_set).filter(F.col("split") == "train")

@@ -1,16 +1,15 @@
 """Writing job outputs.
 
 Every output replaces any earlier one (`mode('overwrite')`) and reports its
-row count.  The count comes from an `Observation` attached to the write, so
-the data is not scanned a second time to count it.
+row count.  The count is read back from the written files: for Parquet it
+comes from the file footers, so the data is not scanned again.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.session import work_dir
 
@@ -33,8 +32,7 @@ def output_dir(spark: SparkSession, job: str) -> str:
 def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", partition_by: list[str] | None = None,
                 name: str | None = None) -> int:
     """Overwrite `path` with `df` and return the number of rows written."""
-    obs = Observation(f"rows_{abs(hash(path))}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -43,7 +41,9 @@ def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", partition_by:
         writer.json(path)
     else:
         writer.format(fmt).save(path)
-    rows = int(obs.get.get("rows", 0))
+    reader = df.sparkSession.read
+    written = reader.option("header", True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+    rows = written.count()
     log.info("wrote %d rows to %s", rows, name or path)
     return rows
 
