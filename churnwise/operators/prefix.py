@@ -9,8 +9,9 @@ model to one task; a model may hold a third of all rows.  Instead:
    bounds come from sampling and could differ on recomputation);
 3. count and total each (partition, group) slice: a table of at most
    (partitions + groups) rows, bounded and broadcast;
-4. turn those totals into offsets per group and add them to a window that
-   is partitioned by slice, so each task ranks only its own slice.
+4. turn those totals into offsets per group.  Rows are sorted inside each
+   slice and numbered before the checkpoint, so a rank is the offset plus
+   the row's position in its slice; running sums add a window per slice.
 
 Groups are meant to be few (models, classes, columns): the offsets table is
 broadcast, and its size is the number of slices plus the number of groups.
@@ -41,27 +42,28 @@ def ranked(df: DataFrame, groups: list[str], order: list[Column], *, rank_col: s
     n = num_slices or shuffle_partitions(spark)
     value_cols = {f"_v_{name}": col for name, col in sums.items()}
     staged = df.select("*", *[col.alias(k) for k, col in value_cols.items()])
-    staged = staged.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(PID, F.spark_partition_id())
+    keys = [F.col(g) for g in groups] + list(order)
+    staged = (staged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn(PID, F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id()))
     staged = staged.checkpoint(eager=True)
 
     totals = staged.groupBy(PID, *groups).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(k).alias(f"_t{k}") for k in value_cols])
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"), *[F.sum(k).alias(f"_t{k}") for k in value_cols])
     before = Window.partitionBy(*groups).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        PID, *groups,
+        PID, *groups, "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_t{k}").over(before), F.lit(0)).alias(f"_off{k}") for k in value_cols],
     )
-    local = Window.partitionBy(PID, *groups).orderBy(*order)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = staged.select(
-        "*",
-        F.row_number().over(local).alias("_rn"),
-        *[F.sum(k).over(running).alias(f"_r{k}") for k in value_cols],
-    ).join(F.broadcast(offsets), [PID, *groups])
+    if value_cols:
+        # Running sums need a scan in order: a window per slice (one extra, balanced shuffle).
+        local = Window.partitionBy(PID, *groups).orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        staged = staged.select("*", *[F.sum(k).over(local).alias(f"_r{k}") for k in value_cols])
+    # Rows were numbered in sorted order inside each slice, so the rank needs no window.
+    out = staged.join(F.broadcast(offsets), [PID, *groups])
     out = out.select(
         *[c for c in df.columns],
-        (F.col("_off_n") + F.col("_rn")).cast("bigint").alias(rank_col),
+        (F.col("_off_n") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias(rank_col),
         *[(F.col(f"_off{k}") + F.col(f"_r{k}")).alias(name) for k, name in zip(value_cols, sums)],
     )
     return out

@@ -1,9 +1,11 @@
-"""Reading raw tables from a folder of Parquet files.
-
-Each table lives at `<data_dir>/<name>.parquet`.  Reads use the declared
-schema, fail when the file is missing, and reject a NULL `msno` in the scan
-itself: the check is a column expression, so it costs no extra pass and
-column pruning and filter pushdown still reach the Parquet reader.
+"""Reading raw tables from a folder.
+
+Each table lives at `<data_dir>/<name>.parquet`, or, as delivered by the
+source systems, at `<data_dir>/<name>.csv` with a header row.  Reads use the
+declared schema (for CSV the header is checked against it), fail when the
+table is missing, and reject a NULL `msno` in the scan itself: the check is
+a column expression, so it costs no extra pass and column pruning and
+filter pushdown still reach the reader.
 """
 
 from __future__ import annotations
@@ -21,8 +23,17 @@ class MissingInputError(FileNotFoundError):
     """A raw table the job needs does not exist."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def _locate(data_dir: str, name: str) -> tuple[str, str]:
+    parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
+    if "://" in parquet or os.path.exists(parquet):
+        return parquet, "parquet"
+    if os.path.exists(csv):
+        return csv, "csv"
+    raise MissingInputError(f"input table {name!r} not found at {parquet} or {csv}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, reject_null_key: bool = True) -> DataFrame:
@@ -31,10 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, reject_null_key
     A NULL `msno` raises when a task meets it, so a job that needs the key
     never silently drops or merges unkeyed rows.
     """
-    path = table_path(data_dir, name)
-    if "://" not in path and not os.path.exists(path):
-        raise MissingInputError(f"input table {name!r} not found at {path}")
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    path, fmt = _locate(data_dir, name)
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "csv":
+        df = reader.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+    else:
+        df = reader.parquet(path)
     if reject_null_key and name in KEYED_BY_USER:
         cols = [
             F.when(F.col("msno").isNull(), F.raise_error(F.lit(f"NULL msno in {name}")))

@@ -88,3 +88,10 @@ def test_auc_invariant_to_increasing_transform(spark):
     a = E.ranking_metrics(E.score_curve(s)).collect()[0].roc_auc
     b = E.ranking_metrics(E.score_curve(s.withColumn("score", F.exp("score") * 3 + 1))).collect()[0].roc_auc
     assert math.isclose(a, b)
+
+
+def test_rank_only_path_matches_running_sum_path(spark):
+    df = spark.range(3000).select((F.col("id") % 2).alias("g"), ((F.col("id") * 104729) % 997).alias("v"), F.col("id").alias("k"))
+    plain = {(r.g, r.k): r["rank"] for r in ranked(df, ["g"], [F.asc("v"), F.desc("k")], num_slices=5).collect()}
+    summed = {(r.g, r.k): r["rank"] for r in ranked(df, ["g"], [F.asc("v"), F.desc("k")], sums={"s": F.col("v")}, num_slices=7).collect()}
+    assert plain == summed
