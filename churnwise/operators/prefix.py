@@ -78,8 +78,11 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: dic
     group is ever held in one buffer.  Returns one row per group with a
     column per quantile name and `n`.
     """
-    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x"))
-    r = ranked(vals, groups, [F.col("_x")], rank_col="_r")
+    # The row id breaks ties, so a value repeated by a large share of rows still
+    # spreads over many range slices instead of landing in one task.
+    vals = df.filter(F.col(value).isNotNull()).select(
+        *groups, F.col(value).cast("double").alias("_x"), F.monotonically_increasing_id().alias("_tie"))
+    r = ranked(vals, groups, [F.col("_x"), F.col("_tie")], rank_col="_r")
     counts = r.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     qs = F.explode(F.array(*[F.struct(F.lit(k).alias("q_name"), F.lit(float(q)).alias("q")) for k, q in quantiles.items()]))
     pos = counts.select(*groups, "n", qs.alias("_q")).select(

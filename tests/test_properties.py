@@ -95,3 +95,12 @@ def test_rank_only_path_matches_running_sum_path(spark):
     plain = {(r.g, r.k): r["rank"] for r in ranked(df, ["g"], [F.asc("v"), F.desc("k")], num_slices=5).collect()}
     summed = {(r.g, r.k): r["rank"] for r in ranked(df, ["g"], [F.asc("v"), F.desc("k")], sums={"s": F.col("v")}, num_slices=7).collect()}
     assert plain == summed
+
+
+def test_quantiles_with_a_dominant_value_use_many_slices(spark):
+    df = spark.range(20000).select(F.lit("g").alias("g"), F.when(F.col("id") % 10 < 7, 0.0).otherwise(F.col("id").cast("double")).alias("v"))
+    q = exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p80": 0.8}).collect()[0]
+    assert q.p50 == 0.0 and q.p80 > 0
+    staged = ranked(df.select("g", "v", F.monotonically_increasing_id().alias("t")), ["g"], [F.col("v"), F.col("t")], num_slices=8)
+    per_slice = staged.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_slice) > 1
