@@ -55,12 +55,15 @@ class ModelLab:
         self.tables = RawTables(spark, data_dir)
         self._frames: dict[str, DataFrame] = {}
         self._fits: dict[str, object] = {}
+        self._pending: dict[str, threading.Event] = {}
+        self._lock = threading.RLock()
 
     # data --------------------------------------------------------------------------------
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self._frames[name]
+        with self._lock:
+            if name not in self._frames:
+                self._frames[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
+            return self._frames[name]
 
     @property
     def split(self) -> DataFrame:
@@ -88,14 +91,16 @@ class ModelLab:
         per `ROWS_PER_PARTITION` rows, up to the cluster's parallelism.
         """
         key = f"frame_{feature_set}"
-        if key not in self._frames:
+        with self._lock:
+            if key in self._frames:
+                return self._frames[key]
             cols = FT.FEATURE_SETS[feature_set]
             source = self.features_v2 if feature_set == "v2_44" else self.features_v1
             df = MD.training_frame(source, self.split, self.weights, cols)
             n = self.split.count()
             parts = max(1, min(-(-n // ROWS_PER_PARTITION), self.spark.sparkContext.defaultParallelism))
             self._frames[key] = df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._frames[key]
+            return self._frames[key]
 
     def train(self, feature_set: str) -> DataFrame:
         return self.frame(feature_set).filter(F.col("split") == "train")
@@ -105,10 +110,49 @@ class ModelLab:
 
     # fits --------------------------------------------------------------------------------
     def _fit(self, key: str, make):
-        if key not in self._fits:
+        """Fit once per key; a caller arriving while another thread fits it waits for that fit."""
+        with self._lock:
+            if key in self._fits:
+                return self._fits[key]
+            done = self._pending.get(key)
+            owner = done is None
+            if owner:
+                done = self._pending[key] = threading.Event()
+        if not owner:
+            done.wait()
+            if key not in self._fits:
+                raise RuntimeError(f"fitting {key} failed in another thread")
+            return self._fits[key]
+        try:
             log.info("fitting %s on %s", key, self.data_dir)
             self._fits[key] = make()
-        return self._fits[key]
+            return self._fits[key]
+        finally:
+            with self._lock:
+                self._pending.pop(key, None)
+            done.set()
+
+    def parallel(self, *fits) -> None:
+        """Run independent fits side by side.
+
+        Boosting and tree fits are chains of small Spark jobs; submitting
+        several from separate threads lets the scheduler overlap them.
+        """
+        errors: list[BaseException] = []
+
+        def run(f):
+            try:
+                f()
+            except BaseException as e:
+                errors.append(e)
+
+        threads = [threading.Thread(target=run, args=(f,), daemon=True) for f in fits]
+        for t in threads:
+            t.start()
+        for t in threads:
+            t.join()
+        if errors:
+            raise errors[0]
 
     def logistic(self, feature_set: str = "base9"):
         def make():
@@ -170,6 +214,9 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     lb = lab(spark, data_dir)
+    lb.frame("txn15")
+    lb.frame("v2_44")
+    lb.parallel(lambda: lb.plain("forest_d10", "txn15"), lambda: lb.plain("forest_d15", "v2_44"))
     a = lb.holdout_scores(lb.plain("forest_d10", "txn15"), "txn15", "forest_d10")
     b = lb.holdout_scores(lb.plain("forest_d15", "v2_44"), "v2_44", "forest_d15")
     return a.unionByName(b)
@@ -187,6 +234,8 @@ def train_gbt_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_gbt_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     lb = lab(spark, data_dir)
+    lb.frame("v2_44")
+    lb.parallel(lambda: lb.early_stopped("selection"), lambda: lb.early_stopped("final"))
     parts = [lb.holdout_scores(lb.early_stopped(p).model, "v2_44", p) for p in ("selection", "final")]
     return parts[0].unionByName(parts[1])
 
@@ -266,6 +315,9 @@ def _report(spark: SparkSession, job: str, scores: DataFrame, stored: DataFrame
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learners on the 44 features, one split: leaderboard, curves and budgets."""
     lb = lab(spark, data_dir)
+    lb.frame("v2_44")
+    lb.parallel(lambda: lb.plain("forest_d15", "v2_44"), lb.binned, lambda: lb.early_stopped("selection"),
+                lambda: lb.plain("gbt_pos_weighted", "v2_44"), lb.subsampled)
     scores = [
         lb.holdout_scores(lb.plain("forest_d15", "v2_44"), "v2_44", "forest_d15"),
         lb.holdout_scores(lb.binned(), "v2_44", "gbt_binned"),
@@ -289,6 +341,8 @@ def baseline_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_models_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic, depth-5 tree and balanced forest on 15 features, against stored results."""
     lb = lab(spark, data_dir)
+    lb.frame("txn15")
+    lb.parallel(lambda: lb.logistic("txn15"), lambda: lb.plain("tree_d5", "txn15"), lambda: lb.plain("forest_d10", "txn15"))
     scores = (lb.holdout_scores(lb.logistic("txn15"), "txn15", "logit_txn15")
               .unionByName(lb.holdout_scores(lb.plain("tree_d5", "txn15"), "txn15", "tree_d5"))
               .unionByName(lb.holdout_scores(lb.plain("forest_d10", "txn15"), "txn15", "forest_d10")))
@@ -300,6 +354,8 @@ def tree_models_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_features_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests on 26 features against stored results, importances by feature group, threshold sweep."""
     lb = lab(spark, data_dir)
+    lb.frame("v1_26")
+    lb.parallel(lambda: lb.plain("forest_d10", "v1_26"), lambda: lb.plain("forest_d15", "v1_26"))
     scores = (lb.holdout_scores(lb.plain("forest_d10", "v1_26"), "v1_26", "forest_d10_v1")
               .unionByName(lb.holdout_scores(lb.plain("forest_d15", "v1_26"), "v1_26", "forest_d15_v1")))
     write_table(_group_importance(spark, lb.plain("forest_d15", "v1_26")),
