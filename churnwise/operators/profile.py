@@ -255,3 +255,22 @@ def target_correlation(features: DataFrame, names: tuple[str, ...], label: str =
     # One row per feature: a tiny window.
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last(F.abs("correlation")), F.asc("feature")))
     return long.select("feature", "correlation", rank.cast("int").alias("abs_rank"))
+
+
+SEGMENT_COLUMNS = ("city", "gender", "registered_via", "auto_renew_last", "payment_plan_days_last", "has_cancelled", "has_txn_history")
+"""Member and last-payment attributes whose values define churn segments."""
+
+
+def churn_by_segment(users: DataFrame, columns: tuple[str, ...] = SEGMENT_COLUMNS, label: str = "is_churn") -> DataFrame:
+    """Users, churners, churn rate and lift over the overall rate for each value of each attribute.
+
+    A missing value is its own segment (value NULL): users without a member
+    row or without payments often churn differently.
+    """
+    entries = [F.struct(F.lit(col).alias("segment"), F.col(col).cast("string").alias("value")) for col in columns]
+    long = users.select(label, F.inline(F.array(*entries)))
+    seg = long.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("users"), F.sum(label).cast("bigint").alias("churners"))
+    overall = users.agg(F.avg(label).alias("_rate"))
+    rate = F.col("churners") / F.col("users")
+    return seg.crossJoin(F.broadcast(overall)).select(
+        "segment", "value", "users", "churners", rate.alias("churn_rate"), F.try_divide(rate, F.col("_rate")).alias("lift"))

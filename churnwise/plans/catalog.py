@@ -79,6 +79,7 @@ KEYS: dict[str, list[str]] = {
     "approx_roc_auc": ["model"],
     "payment_ingest_validation": ["reason"],
     "log_ingest_validation": ["reason"],
+    "churn_rate_by_segment": ["segment", "value"],
 }
 
 QUERIES = {name: getattr(jobs, name) for name in KEYS}

@@ -415,3 +415,9 @@ def log_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean log rows and quarantined rows; return rows and users per reason."""
     c = V.classify_logs(_tables(spark, data_dir).logs)
     return _validate(spark, c, V.clean_logs(c), "log_ingest_validation")
+
+
+def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift per value of member and last-payment attributes of the labelled users."""
+    t = _tables(spark, data_dir)
+    return PR.churn_by_segment(FT.baseline_table(t.labels, t.members, t.payments))
