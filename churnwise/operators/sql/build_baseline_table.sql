@@ -75,7 +75,7 @@ flg AS (
          CASE WHEN low AND has_recent_txn <> 1 THEN 1 ELSE 0 END AS low_usage_no_recent_txn
   FROM allu)
 SELECT msno, is_churn, city, bd, gender, registered_via, days_since_registration, coalesce(txn_count, 0) AS txn_count, txn_first_date,
-       txn_last_date, coalesce(cancel_count, 0)::BIGINT AS cancel_count, coalesce(has_cancelled, 0) AS has_cancelled, days_between_first_last_txn,
+       txn_last_date, coalesce(cancel_count, 0)::BIGINT AS cancel_count, CASE WHEN has_txn_history = 0 THEN 0 ELSE has_cancelled END AS has_cancelled, days_between_first_last_txn,
        auto_renew_last, payment_plan_days_last, plan_list_price_last, actual_amount_paid_last, payment_plan_days_median,
        actual_amount_paid_median, has_txn_history
 FROM base

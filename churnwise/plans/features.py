@@ -81,7 +81,7 @@ def baseline_table(labels: DataFrame, members: DataFrame, payments: DataFrame, c
         F.coalesce("txn_count", F.lit(0)).cast("bigint").alias("txn_count"),
         "txn_first_date", "txn_last_date",
         F.coalesce("cancel_count", F.lit(0)).cast("bigint").alias("cancel_count"),
-        F.coalesce("has_cancelled", F.lit(0)).cast("int").alias("has_cancelled"),
+        F.when(F.col("_has").isNull(), F.lit(0)).otherwise(F.col("has_cancelled")).cast("int").alias("has_cancelled"),
         "days_between_first_last_txn",
         *P.SNAPSHOT_COLUMNS.values(),
         "payment_plan_days_median", "actual_amount_paid_median",
