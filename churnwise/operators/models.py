@@ -40,9 +40,61 @@ def training_frame(features: DataFrame, split: DataFrame, weights: DataFrame, fe
 
 def positive_probability(model, df: DataFrame) -> DataFrame:
     """Churn probability per row (the positive class of the model's probability vector)."""
+    if isinstance(model, BoostedPrefix):
+        return model.score(df).select("msno", "is_churn", "score")
     return model.transform(df).select("msno", "is_churn", vector_to_array("probability")[1].alias("score"))
 
 
+@dataclass(frozen=True)
+class BoostedPrefix:
+    """The first `rounds` trees of a fitted boosting model, used as a model of its own.
+
+    A boosted classifier's margin is the weighted sum of its trees'
+    predictions and its probability is 1 / (1 + exp(-2 × margin)), so the
+    first rounds of a longer fit are scored directly from its trees instead
+    of refitting them.  Trees are applied in chunks so plans stay small.
+    """
+
+    model: GBTClassificationModel
+    rounds: int
+    chunk: int = 25
+
+    def score(self, df: DataFrame) -> DataFrame:
+        trees = self.model.trees[: self.rounds]
+        weights = self.model.treeWeights[: self.rounds]
+        out = df.withColumn("_margin", F.lit(0.0))
+        for start in range(0, len(trees), self.chunk):
+            names = []
+            for i in range(start, min(start + self.chunk, len(trees))):
+                name = f"_tree{i}"
+                t = trees[i]
+                out = t.transform(out, {t.featuresCol: "features", t.predictionCol: name})
+                names.append((name, weights[i]))
+            total = F.col("_margin")
+            for name, w in names:
+                total = total + F.lit(float(w)) * F.col(name)
+            out = out.withColumn("_margin", total).drop(*[n for n, _ in names])
+        return out.withColumn("score", 1.0 / (1.0 + F.exp(-2.0 * F.col("_margin")))).drop("_margin")
+
+    @property
+    def featureImportances(self):
+        """Impurity importances summed over the kept trees (each tree's own importances normalised)."""
+        total = None
+        for t in self.model.trees[: self.rounds]:
+            v = t.featureImportances.toArray()
+            total = v if total is None else total + v
+        s = total.sum() if total is not None else 0.0
+        return _DenseImportances(total / s if s > 0 else total)
+
+
+@dataclass(frozen=True)
+class _DenseImportances:
+    values: object
+
+    def toArray(self):
+        return self.values
+
+
 # Presets ---------------------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -122,7 +174,7 @@ def best_round(losses: list[float]) -> int:
 
 @dataclass
 class EarlyStopped:
-    model: GBTClassificationModel
+    model: "GBTClassificationModel | BoostedPrefix"
     losses: list[float]
     best_round: int
 
@@ -152,9 +204,7 @@ def fit_with_patience(p: Preset, train: DataFrame, valid: DataFrame, max_rounds:
         rounds = min(max_rounds, rounds * 2)
     kept = losses[:stop] if stop is not None else losses
     best = best_round(kept)
-    if best != len(losses):
-        model = _estimator(p, maxIter=best).fit(train)
-    return EarlyStopped(model, kept, best)
+    return EarlyStopped(model if best == len(losses) else BoostedPrefix(model, best), kept, best)
 
 
 def importances(model, feature_cols: tuple[str, ...]) -> list[tuple[str, float]]:

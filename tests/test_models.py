@@ -70,3 +70,16 @@ def test_forest_scores_are_probabilities(spark, planted):
     lo, hi = s.agg(F.min("score"), F.max("score")).collect()[0]
     assert 0.0 <= lo <= hi <= 1.0
     assert _auc(spark, s) > 0.85
+
+
+def test_boosted_prefix_scores_equal_a_shorter_fit(spark, planted):
+    p = MD.Preset("t", "gbt", {"stepSize": 0.2, "maxDepth": 3, "seed": 42}, weight="w_balanced")
+    train = planted.filter(~F.col("is_valid"))
+    long_fit = MD._estimator(p, maxIter=12).fit(train)
+    short_fit = MD._estimator(p, maxIter=7).fit(train)
+    a = {r.msno: r.score for r in MD.positive_probability(MD.BoostedPrefix(long_fit, 7, chunk=3), planted).collect()}
+    b = {r.msno: r.score for r in MD.positive_probability(short_fit, planted).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-9
+    imp = MD.importances(MD.BoostedPrefix(long_fit, 7), ("f0", "f1", "f2", "f3"))
+    assert abs(sum(v for _, v in imp) - 1.0) < 1e-9
