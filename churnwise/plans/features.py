@@ -59,12 +59,20 @@ def duplicate_keys(df: DataFrame, key: str = "msno") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
-def assert_unique(df: DataFrame, name: str, key: str = "msno", show: int = 5) -> None:
-    """Raise `DuplicateKeyError` naming a few repeated keys; only those reach the driver."""
-    bad = duplicate_keys(df, key).limit(show).collect()
+def assert_unique(tables: dict[str, DataFrame], key: str = "msno", show: int = 5) -> None:
+    """Raise `DuplicateKeyError` if any table repeats a key; one job checks all tables.
+
+    Only a few offending keys reach the driver, for the message.
+    """
+    tagged = None
+    for name, df in tables.items():
+        part = df.select(F.lit(name).alias("_table"), key)
+        tagged = part if tagged is None else tagged.unionByName(part)
+    bad = (tagged.groupBy("_table", key).agg(F.count(F.lit(1)).alias("copies"))
+           .filter(F.col("copies") > 1).limit(show).collect())
     if bad:
-        keys = ", ".join(f"{r[key]!r} x{r['copies']}" for r in bad)
-        raise DuplicateKeyError(f"{name} repeats {key}: {keys}")
+        keys = ", ".join(f"{r['_table']}: {r[key]!r} x{r['copies']}" for r in bad)
+        raise DuplicateKeyError(f"repeated {key}: {keys}")
 
 
 def baseline_table(labels: DataFrame, members: DataFrame, payments: DataFrame, cutoff: str = CUTOFF) -> DataFrame:

@@ -159,8 +159,7 @@ def one_to_one_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(t: RawTables) -> None:
-    FT.assert_unique(t.labels, "churn_labels")
-    FT.assert_unique(t.members, "member_profiles")
+    FT.assert_unique({"churn_labels": t.labels, "member_profiles": t.members})
 
 
 def build_baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
