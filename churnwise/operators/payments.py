@@ -36,8 +36,16 @@ def parsed_payments(payments: DataFrame) -> DataFrame:
 
 
 def payments_to_cutoff(payments: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """Parsed payments made on or before the cutoff; invalid or NULL dates drop out."""
-    return parsed_payments(payments).filter(F.col("transaction_date") <= F.lit(cutoff).cast("date"))
+    """Parsed payments made on or before the cutoff; invalid or NULL dates drop out.
+
+    For valid `yyyyMMdd` text, string order is date order, so the raw-text
+    comparison is implied by the exact one and changes no result; unlike a
+    filter on the parsed date it reaches the Parquet reader, whose row-group
+    statistics can then skip payments made after the cutoff.
+    """
+    raw_cutoff = cutoff.replace("-", "")
+    early = payments.filter(F.col("transaction_date") <= F.lit(raw_cutoff))
+    return parsed_payments(early).filter(F.col("transaction_date") <= F.lit(cutoff).cast("date"))
 
 
 def payments_before_cutoff(labels: DataFrame, payments: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
