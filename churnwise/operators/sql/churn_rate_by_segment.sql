@@ -10,7 +10,7 @@ ta AS (
   FROM kept GROUP BY msno),
 u AS (
   SELECT l.is_churn, m.city, coalesce(m.gender, 'unknown') AS gender, m.registered_via, ta.auto_renew_last, ta.payment_plan_days_last,
-         coalesce(ta.has_cancelled, 0) AS has_cancelled, CASE WHEN ta.msno IS NULL THEN 0 ELSE 1 END AS has_txn_history
+         CASE WHEN ta.msno IS NULL THEN 0 ELSE ta.has_cancelled END AS has_cancelled, CASE WHEN ta.msno IS NULL THEN 0 ELSE 1 END AS has_txn_history
   FROM churn_labels l LEFT JOIN member_profiles m USING (msno) LEFT JOIN ta USING (msno)),
 s AS (
   SELECT 'city' AS segment, city::VARCHAR AS value, is_churn FROM u UNION ALL SELECT 'gender', gender, is_churn FROM u
