@@ -77,25 +77,31 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: dic
     the two order statistics around each position are read back, so no
     group is ever held in one buffer.  Returns one row per group with a
     column per quantile name and `n`.
+
+    Rows are first counted per (group, value), combined map-side, so the
+    sort sees one row per distinct value: a value repeated by a large share
+    of rows is a single row, and low-cardinality columns shrink to a few
+    rows per group.  A running count over the distinct values in order
+    gives each value the 0-based positions [cum − count, cum) it covers.
     """
-    # The row id breaks ties, so a value repeated by a large share of rows still
-    # spreads over many range slices instead of landing in one task.
-    vals = df.filter(F.col(value).isNotNull()).select(
-        *groups, F.col(value).cast("double").alias("_x"), F.monotonically_increasing_id().alias("_tie"))
-    r = ranked(vals, groups, [F.col("_x"), F.col("_tie")], rank_col="_r")
-    counts = r.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    keys = list(groups) or ["_all"]
+    base = df if groups else df.withColumn("_all", F.lit(0))
+    dist = (base.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
+            .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")))
+    r = ranked(dist, keys, [F.col("_x")], rank_col="_dr", sums={"_cum": F.col("_c")})
+    counts = r.groupBy(*keys).agg(F.sum("_c").cast("bigint").alias("n"))
     qs = F.explode(F.array(*[F.struct(F.lit(k).alias("q_name"), F.lit(float(q)).alias("q")) for k, q in quantiles.items()]))
-    pos = counts.select(*groups, "n", qs.alias("_q")).select(
-        *groups, "n", "_q.q_name", (F.col("_q.q") * (F.col("n") - 1)).alias("_pos"))
+    pos = counts.select(*keys, "n", qs.alias("_q")).select(
+        *keys, "n", "_q.q_name", (F.col("_q.q") * (F.col("n") - 1)).alias("_pos"))
     pos = pos.select("*", F.floor("_pos").alias("_lo"), F.ceil("_pos").alias("_hi"))
-    picks = (pos.select(*groups, "q_name", "_pos", "_lo", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_k"))
-             .distinct().withColumn("_r", (F.col("_k") + 1).cast("bigint")))
-    hit = r.join(F.broadcast(picks), [*groups, "_r"])
-    vals_at = hit.groupBy(*groups, "q_name", "_pos", "_lo").agg(
+    # At most two positions per group and quantile: a small table to broadcast.
+    picks = pos.select(*keys, "q_name", "_pos", "_lo", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_k")).distinct()
+    covers = (F.col("_cum") - F.col("_c") <= F.col("_k")) & (F.col("_k") < F.col("_cum"))
+    hit = r.join(F.broadcast(picks), keys).filter(covers)
+    vals_at = hit.groupBy(*keys, "q_name", "_pos", "_lo").agg(
         F.max(F.when(F.col("_k") == F.col("_lo"), F.col("_x"))).alias("_vlo"),
         F.max(F.when(F.col("_k") != F.col("_lo"), F.col("_x"))).alias("_vhi"))
     interp = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.coalesce(F.col("_vhi"), F.col("_vlo")) - F.col("_vlo"))
-    wide = vals_at.groupBy(*groups).pivot("q_name", list(quantiles)).agg(F.first(interp))
-    if not groups:
-        return counts.crossJoin(wide)
-    return counts.join(wide, groups, "left")
+    wide = vals_at.groupBy(*keys).pivot("q_name", list(quantiles)).agg(F.first(interp))
+    out = counts.join(wide, keys, "left")
+    return out if groups else out.drop("_all")
