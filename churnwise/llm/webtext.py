@@ -149,7 +149,7 @@ def main_text(page: str | None) -> str:
     mass: Counter = Counter()
     for b in found:
         if b.path in chosen:
-            for depth in range(len(b.path)):  # an element holds what lies below it, but not its own block alone
+            for depth in range(max(1, len(b.path))):  # an element holds what lies below it, but not its own block alone
                 mass[b.path[:depth]] += len(b.text)
     most = mass[()]
     around = max((p for p, n in mass.items() if 2 * n > most), key=len)

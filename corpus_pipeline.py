@@ -19,7 +19,8 @@ from churnwise.session import work_dir
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality ranker passes."""
-    return quality.score(docs, read(spark, data_dir, "labels")).filter("predicted = 1").select(docs.columns)
+    ranker = quality.fit(docs, read(spark, data_dir, "labels").filter(~quality.in_holdout()))
+    return docs.filter(ranker.score(quality.features(docs)) >= quality.AT_THRESHOLD)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
