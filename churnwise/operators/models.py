@@ -186,8 +186,8 @@ def fit_with_patience(p: Preset, train: DataFrame, valid: DataFrame, max_rounds:
     MLlib boosting has no patience-based stopping and no warm start.  Fits
     grow (4 × patience rounds, then doubling, up to `max_rounds`) until the
     per-round validation losses from `evaluateEachIteration` show the stop;
-    the model is then refitted to the best round, which reproduces the first
-    rounds exactly because these presets sample neither rows nor features.
+    the model is then cut to its best round, which equals a fit of that many
+    rounds because these presets sample neither rows nor features.
     Validation rows carry weight 1, so the loss is unweighted.
     """
     max_rounds = max_rounds or p.max_rounds
@@ -208,6 +208,12 @@ def fit_with_patience(p: Preset, train: DataFrame, valid: DataFrame, max_rounds:
 
 
 def importances(model, feature_cols: tuple[str, ...]) -> list[tuple[str, float]]:
-    """Impurity-based importances by feature name (they sum to 1 unless the model never splits)."""
+    """Impurity-based importances by feature name (they sum to 1 unless the model never splits).
+
+    A boosted model's are always averaged over its trees, each tree's summing
+    to 1, whether or not early stopping has shortened it.
+    """
+    if isinstance(model, GBTClassificationModel):
+        model = BoostedPrefix(model, len(model.trees))
     v = model.featureImportances.toArray()
     return [(f, float(v[i])) for i, f in enumerate(feature_cols)]

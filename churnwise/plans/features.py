@@ -157,6 +157,12 @@ def _feature_matrix(users: DataFrame, features: tuple[str, ...]) -> DataFrame:
     return users.select("msno", "is_churn", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
 
 
+def features_txn(labels: DataFrame, members: DataFrame, payments: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """The 15 payment and member features; needs no listening logs."""
+    base = materialize(baseline_table(labels, members, payments, cutoff))
+    return _feature_matrix(P.with_txn_derived(P.with_txn_recency(base, cutoff)), BASE_FEATURES + TXN_FEATURES)
+
+
 def features_v1(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """The 26-feature training table."""
     return _feature_matrix(_user_table(labels, members, payments, L.user_log_features(logs), cutoff), FEATURES_V1)

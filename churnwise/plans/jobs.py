@@ -159,6 +159,7 @@ def one_to_one_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(t: RawTables) -> None:
+    t.check_keys("churn_labels", "member_profiles", "payment_events", "listening_logs")
     FT.assert_unique({"churn_labels": t.labels, "member_profiles": t.members})
 
 
@@ -371,7 +372,7 @@ def churn_by_log_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    feats = L.cohort_log_features(t.labels, t.logs).join(t.labels.select("msno", "is_churn"), "msno")
+    feats = FT.materialize(L.cohort_log_features(t.labels, t.logs).join(t.labels.select("msno", "is_churn"), "msno"))
     return PR.class_histograms(feats, L.LOG_FEATURES_V1)
 
 

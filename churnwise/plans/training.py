@@ -1,8 +1,9 @@
 """Model training, scoring and model reports.
 
-A `ModelLab` holds, for one session and data folder, the feature tables,
-the stratified split, class weights and the persisted training frames, and
-fits each preset at most once; jobs of the same run share it.
+A `ModelLab` holds, for one session and one state of a data folder, the
+feature tables, the stratified split, class weights and the persisted training
+frames, and fits each preset at most once.  Jobs share it until a file of the
+folder changes.
 """
 
 from __future__ import annotations
@@ -25,8 +26,15 @@ log = logging.getLogger("churnwise")
 
 TXN15 = FT.BASE_FEATURES + FT.TXN_FEATURES
 
-ROWS_PER_PARTITION = 200_000
-"""Training rows per partition of a training frame."""
+PARTITIONS_CONF = "spark.churnwise.training.partitions"
+"""Session setting: partitions of a training frame.
+
+MLlib draws its samples per partition, so the number and content of
+partitions are part of a model's definition and don't follow the cluster.
+Set it to about one partition per 200,000 labelled users.
+"""
+
+DEFAULT_PARTITIONS = 4
 
 FEATURE_GROUPS = {
     "logs": FT.L.LOG_FEATURES_V1,
@@ -40,11 +48,17 @@ _LOCK = threading.Lock()
 
 
 def lab(spark: SparkSession, data_dir: str) -> "ModelLab":
-    """The shared lab of this session and folder."""
+    """The lab for the folder's present files; one for earlier files is closed."""
     key = (spark.sparkContext.applicationId, data_dir)
+    fresh = ModelLab(spark, data_dir)
     with _LOCK:
-        if key not in _LABS:
-            _LABS[key] = ModelLab(spark, data_dir)
+        known = _LABS.get(key)
+        if known is None or known.version != fresh.version:
+            if known is not None:
+                known.close()
+            fresh.tables.check_keys("churn_labels", "member_profiles", "payment_events")
+            FT.assert_unique({"churn_labels": fresh.tables.labels, "member_profiles": fresh.tables.members})
+            _LABS[key] = fresh
         return _LABS[key]
 
 
@@ -53,11 +67,18 @@ class ModelLab:
         self.spark = spark
         self.data_dir = data_dir
         self.tables = RawTables(spark, data_dir)
+        self.version = self.tables.version()
         self._frames: dict[str, DataFrame] = {}
         self._fits: dict[str, object] = {}
         self._pending: dict[str, threading.Event] = {}
         self._lock = threading.RLock()
 
+    def close(self) -> None:
+        """Release the persisted frames."""
+        with self._lock:
+            for df in self._frames.values():
+                df.unpersist()
+
     # data --------------------------------------------------------------------------------
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         with self._lock:
@@ -73,33 +94,40 @@ class ModelLab:
     def weights(self) -> DataFrame:
         return self._keep("weights", S.class_weights(self.split))
 
+    @property
+    def features_txn(self) -> DataFrame:
+        t = self.tables
+        return self._keep("txn", FT.features_txn(t.labels, t.members, t.payments))
+
+    def _logs(self) -> DataFrame:
+        self.tables.check_keys("listening_logs")
+        return self.tables.logs
+
     @property
     def features_v1(self) -> DataFrame:
         t = self.tables
-        return self._keep("v1", FT.features_v1(t.labels, t.members, t.payments, t.logs))
+        return self._keep("v1", FT.features_v1(t.labels, t.members, t.payments, self._logs()))
 
     @property
     def features_v2(self) -> DataFrame:
         t = self.tables
-        return self._keep("v2", FT.features_v2(t.labels, t.members, t.payments, t.logs))
+        return self._keep("v2", FT.features_v2(t.labels, t.members, t.payments, self._logs()))
 
     def frame(self, feature_set: str) -> DataFrame:
-        """The persisted training frame of a feature set, split into partitions sized by its rows.
+        """The persisted training frame of a feature set.
 
-        MLlib tree learners run several small jobs per tree level, so tiny
-        tables train fastest in one partition; large ones get one partition
-        per `ROWS_PER_PARTITION` rows, up to the cluster's parallelism.
+        Users are dealt to a fixed number of partitions by `msno` and sorted
+        there, so that seeded fits agree on any cluster.
         """
         key = f"frame_{feature_set}"
         with self._lock:
             if key in self._frames:
                 return self._frames[key]
             cols = FT.FEATURE_SETS[feature_set]
-            source = self.features_v2 if feature_set == "v2_44" else self.features_v1
-            df = MD.training_frame(source, self.split, self.weights, cols)
-            n = self.split.count()
-            parts = max(1, min(-(-n // ROWS_PER_PARTITION), self.spark.sparkContext.defaultParallelism))
-            self._frames[key] = df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+            source = {"v2_44": "features_v2", "v1_26": "features_v1"}.get(feature_set, "features_txn")
+            df = MD.training_frame(getattr(self, source), self.split, self.weights, cols)
+            parts = int(self.spark.conf.get(PARTITIONS_CONF, str(DEFAULT_PARTITIONS)))
+            self._frames[key] = df.repartition(parts, "msno").sortWithinPartitions("msno").persist(StorageLevel.MEMORY_AND_DISK)
             return self._frames[key]
 
     def train(self, feature_set: str) -> DataFrame:

@@ -22,10 +22,12 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """Folder for a job's outputs.
 
     Taken from the session setting `spark.churnwise.output.dir` when present,
-    else a `outputs/` folder inside the shared checkpoint folder, which every
-    executor can reach.
+    else the folder `outputs/` below `spark.checkpoint.dir`, which every
+    executor can reach.  Both are the same in every application, so a job
+    replaces its earlier output.  Only a local session without either setting
+    writes to a folder of its own.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{work_dir(spark)}/outputs"
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{(spark.conf.get('spark.checkpoint.dir', None) or work_dir(spark)).rstrip('/')}/outputs"
     return f"{base.rstrip('/')}/{job}"
 
 

@@ -10,9 +10,9 @@ filter pushdown still reach the reader.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +23,25 @@ class MissingInputError(FileNotFoundError):
     """A raw table the job needs does not exist."""
 
 
+class NullKeyError(ValueError):
+    """A raw table has a row without a user."""
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def _locate(data_dir: str, name: str) -> tuple[str, str]:
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as stored, found through Spark's file systems: local, remote or the cluster's default."""
+    reader = spark.read.schema(SCHEMAS[name])
     parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
-    if "://" in parquet or os.path.exists(parquet):
-        return parquet, "parquet"
-    if os.path.exists(csv):
-        return csv, "csv"
+    delivered = reader.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    for load, path in ((reader.parquet, parquet), (delivered.csv, csv)):
+        try:
+            return load(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
     raise MissingInputError(f"input table {name!r} not found at {parquet} or {csv}")
 
 
@@ -42,12 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, reject_null_key
     A NULL `msno` raises when a task meets it, so a job that needs the key
     never silently drops or merges unkeyed rows.
     """
-    path, fmt = _locate(data_dir, name)
-    reader = spark.read.schema(SCHEMAS[name])
-    if fmt == "csv":
-        df = reader.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
-    else:
-        df = reader.parquet(path)
+    df = _open(spark, data_dir, name)
     if reject_null_key and name in KEYED_BY_USER:
         cols = [
             F.when(F.col("msno").isNull(), F.raise_error(F.lit(f"NULL msno in {name}")))
@@ -66,6 +70,22 @@ class RawTables:
         self.data_dir = data_dir
         self.reject_null_key = reject_null_key
 
+    def check_keys(self, *names: str) -> None:
+        """Raise `NullKeyError` if any row of the named tables has no user, used or not.
+
+        The test is on the stored column, so Parquet statistics skip row
+        groups without NULLs.
+        """
+        for name in names:
+            if not _open(self.spark, self.data_dir, name).filter("msno IS NULL").isEmpty():
+                raise NullKeyError(f"NULL msno in {name}")
+
+    def version(self) -> str:
+        """Changes whenever a file of the folder does; no file is read."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.data_dir)
+                 .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+        return str(files.agg(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)"))).first())
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, reject_null_key=self.reject_null_key)
 
