@@ -62,16 +62,15 @@ def conversations(messages: DataFrame) -> DataFrame:
     work_dir(messages.sparkSession)
     unique = messages.filter("message_id IS NOT NULL").groupBy("message_id").agg(F.min("text").alias("text")).checkpoint()
     links = reply_links(unique).checkpoint()
-    # Every message points at an ancestor; each round doubles how far up it points.
-    now = links.select("message_id", F.col("reply_to").alias("up"), F.lit(1).alias("depth"))
+    # Every message points at an ancestor.  Each round doubles how far up those point that are not at the top yet.
+    now = rising = links.select("message_id", F.col("reply_to").alias("up"), F.lit(1).alias("depth"))
     while True:
         above = now.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        now = now.join(above, "up", "left").select(
-            "message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")).checkpoint()
-        if now.filter("moved").isEmpty():
+        rising = rising.join(above, "up").select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth")).checkpoint()
+        if rising.isEmpty():
             break
-        now = now.drop("moved")
+        now = (now.unionByName(rising).groupBy("message_id").agg(F.max(F.struct("depth", "up")).alias("top"))
+               .select("message_id", "top.up", "top.depth").checkpoint())
     own = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"(?m)^(?:[ \t]?>)+.*(?:\n|\z)", ""), F.lit(" \t\r\n"))
     placed = (unique.select("message_id", own.alias("text")).join(links, "message_id", "left")
               .join(now.select("message_id", "up", "depth"), "message_id", "left")
