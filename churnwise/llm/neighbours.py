@@ -4,7 +4,7 @@ The tree is grown on a bounded sample and is small; every vector is then
 placed in one of its leaves.  A query walks the tree best bin first: a
 priority queue yields the branch whose centre is nearest, wherever it hangs,
 until enough leaves have been reached.  How many are enough is calibrated on
-the sample.  Spark compares queries and vectors leaf by leaf, in blocks.
+the sample.  Spark compares queries and vectors in blocks of neighbouring leaves.
 """
 
 from __future__ import annotations
@@ -147,40 +147,55 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, recall: float
     copies = Window.partitionBy(F.xxhash64("x"), "x").orderBy("vec_id")
     index = placed.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy", "asks").checkpoint()
     held = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}  # a row for each leaf
-    blocks = {node: -(-n // block) for node, n in held.items()}
+    shelf, parts = shelves(held, block)
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def route(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for x in batches:
-            yield pd.Series([_leaves(shared.value, np.asarray(q, dtype=float), held, k) for q in x], dtype="object")
+            yield pd.Series([sorted({shelf[n] for n in _leaves(shared.value, np.asarray(q, dtype=float), held, k)}) for q in x], dtype="object")
 
-    asked = placed.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("x").alias("q"), F.explode(route("x")).alias("leaf"))
-    asked = asked.checkpoint()
-    crowds = {r["leaf"]: -(-r["count"] // block) for r in asked.groupBy("leaf").count().collect()}
+    asked = placed.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("x").alias("q"), F.explode(route("x")).alias("shelf")).checkpoint()
+    crowds = {r["shelf"]: -(-r["count"] // block) for r in asked.groupBy("shelf").count().collect()}
     if not crowds:
         return spark.createDataFrame([], answer)
 
-    def split(numbers: dict[int, int]) -> Column:
-        """How many blocks the row's leaf is split into."""
+    def look_up(numbers: dict[int, int], key: str) -> Column:
         table = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
-        return F.coalesce(F.element_at(table, F.col("leaf")), F.lit(1))
+        return F.coalesce(F.element_at(table, F.col(key)), F.lit(1))
 
-    own = lambda numbers, key: F.pmod(F.xxhash64(key), split(numbers)).cast("int")
-    every = lambda numbers: F.explode(F.sequence(F.lit(0), split(numbers) - 1))
-    left = asked.withColumn("crowd", own(crowds, "query_id")).withColumn("part", every(blocks))
-    right = index.withColumn("part", own(blocks, "vec_id")).withColumn("crowd", every(crowds))
+    own = lambda numbers, key: F.pmod(F.xxhash64(key), look_up(numbers, "shelf")).cast("int")
+    every = lambda numbers: F.explode(F.sequence(F.lit(0), look_up(numbers, "shelf") - 1))
+    left = asked.withColumn("crowd", own(crowds, "query_id")).withColumn("part", every(parts))
+    right = (index.withColumn("shelf", look_up(shelf, "leaf")).withColumn("part", own(parts, "vec_id"))
+             .withColumn("crowd", every(crowds)))
 
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or others.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return _closest(queries, others, k)
 
-    keys = ["leaf", "part", "crowd"]
+    keys = ["shelf", "part", "crowd"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, result)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def shelves(held: dict[int, int], block: int) -> tuple[dict[int, int], dict[int, int]]:
+    """Put neighbouring leaves together on shelves of about `block` vectors.
+
+    Returns the shelf of each leaf, and into how many parts each shelf is
+    split; only a leaf above the block size makes that more than one.  A query
+    is compared with all of a shelf where it visits a leaf.
+    """
+    shelf, sizes = {}, [0]
+    for leaf, n in sorted(held.items()):
+        if sizes[-1] and sizes[-1] + n > block:
+            sizes.append(0)
+        shelf[leaf] = len(sizes) - 1
+        sizes[-1] += n
+    return shelf, {k: -(-n // block) for k, n in enumerate(sizes) if n}
+
+
 def _leaves(tree: Tree, query: np.ndarray, held: dict[int, int], k: int) -> list[int]:
     """The leaves a query visits: as many as calibrated, and more until they hold `k` others."""
     out, total = [], 0
