@@ -26,6 +26,9 @@ SYMBOLS = b"#$%&*+/<=>@[\\]^_`{|}~!"
 
 FEATURES = ("capitals", "symbols", "marked words", "repeats", "distinct words", "digits", "repeated lines", "long words")
 
+#: Distinct words are counted in stretches of so many words, since long texts repeat more words than short ones.
+STRETCH = 200
+
 #: A document scores this much at the threshold.
 AT_THRESHOLD = 0.3
 
@@ -42,7 +45,7 @@ def style(text: str | None) -> list[float]:
         min(1.0, 4 * symbols / len(raw)),
         min(1.0, symbols / n),
         sum(map(operator.eq, words, words[1:])) / n,
-        len({*words}) / n if n < 200 else len({*words[:200]}) / 200,
+        sum(len({*words[i:i + STRETCH]}) for i in range(0, n, STRETCH)) / n,
         (len(raw) - len(raw.translate(None, b"0123456789"))) / len(raw),
         1 - len({*lines}) / len(lines),
         min(1.0, len(text) / n / 40),
