@@ -9,7 +9,7 @@ aggregation per model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions import round_half_up, safe_div
@@ -58,7 +58,7 @@ def score_curve(scored: DataFrame) -> DataFrame:
         F.sum("is_churn").cast("bigint").alias("p"),
         (F.count(F.lit(1)) - F.sum("is_churn")).cast("bigint").alias("q"))
     r = ranked(per_score, ["model"], [F.desc("score")], rank_col="point", sums={"tp": F.col("p"), "fp": F.col("q")})
-    totals = per_score.groupBy("model").agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"))
+    totals = r.groupBy("model").agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"))
     return r.join(F.broadcast(totals), "model").select(
         "model", F.col("point").cast("int").alias("point"), F.col("score").alias("threshold"),
         "p", "q", F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"), "n_pos", "n_neg")
@@ -99,14 +99,18 @@ def pr_curve(curve: DataFrame) -> DataFrame:
 
 
 def binary_metrics(scored: DataFrame, threshold: float = THRESHOLD, curve: DataFrame | None = None) -> DataFrame:
+    curve = curve if curve is not None else score_curve(scored)
+    flagged = F.col("threshold") >= F.lit(threshold)
+    total = lambda keep, name: F.sum(F.when(keep, F.col(name)).otherwise(0))
+    cm = curve.groupBy("model").agg(total(flagged, "p").alias("tp"), total(flagged, "q").alias("fp"),
+                                    total(~flagged, "p").alias("fn"), total(~flagged, "q").alias("tn"))
     tp, fp, fn, tn = [F.col(c) for c in ("tp", "fp", "fn", "tn")]
-    cm = confusion_matrix(scored, threshold)
     precision, recall, f1 = _prf(tp, fp, fn)
     n = tp + fp + fn + tn
     m = cm.select(
         "model", n.alias("n_users"), (tp + fn).alias("n_churners"),
         safe_div(tp + tn, n).alias("accuracy"), precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
-    rm = ranking_metrics(curve if curve is not None else score_curve(scored))
+    rm = ranking_metrics(curve)
     return m.join(rm, "model", "left")
 
 
@@ -169,7 +173,7 @@ def budget_grid(totals: DataFrame, budgets: tuple[int, ...] = BUDGETS, divisors:
 
 def recall_precision_at_k(scored: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     ranking = ranking if ranking is not None else user_ranking(scored)
-    grid = budget_grid(_model_totals(scored))
+    grid = budget_grid(_model_totals(ranking))
     hit = ranking.select("model", F.col("rank").alias("k"), F.col("hits").cast("bigint").alias("hits"))
     j = hit.join(F.broadcast(grid), ["model", "k"])
     return j.select(
@@ -181,7 +185,7 @@ def recall_precision_at_k(scored: DataFrame, ranking: DataFrame | None = None) -
 
 def gains_curve(scored: DataFrame, step: int = GAINS_STEP, ranking: DataFrame | None = None) -> DataFrame:
     ranking = ranking if ranking is not None else user_ranking(scored)
-    totals = _model_totals(scored)
+    totals = _model_totals(ranking)
     g = ranking.filter(F.col("rank") % step == 0).join(F.broadcast(totals), "model")
     return g.select(
         "model", F.col("rank").alias("k"), F.col("hits").cast("bigint").alias("hits"),
@@ -207,11 +211,10 @@ def model_leaderboard(current: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("precision_at_half").alias("precision"), F.col("recall_at_half").alias("recall"),
         F.col("f1_at_half").alias("f1"))
     both = cur.unionByName(old)
-    # The leaderboard holds one row per model run: a handful, so one window is fine.
-    order = Window.orderBy(F.desc_nulls_last("roc_auc"), F.desc_nulls_last("average_precision"),
-                           F.asc_nulls_first("source"), F.asc_nulls_first("model"), F.asc_nulls_first("feature_set"))
-    pos = F.row_number().over(order)
-    return both.select("*", pos.cast("int").alias("position")).withColumn("is_best", F.col("position") == 1)
+    order = [F.desc_nulls_last("roc_auc"), F.desc_nulls_last("average_precision"),
+             F.asc_nulls_first("source"), F.asc_nulls_first("model"), F.asc_nulls_first("feature_set")]
+    pos = F.col("position").cast("int")
+    return ranked(both, [], order, rank_col="position").withColumn("position", pos).withColumn("is_best", pos == 1)
 
 
 def metrics_record(scored: DataFrame, at_k: DataFrame | None = None, budgets: tuple[int, ...] = BUDGETS) -> DataFrame:

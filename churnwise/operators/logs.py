@@ -1,8 +1,9 @@
 """Per-user listening features from the daily log table.
 
 The log table is the largest input and one shared account holds a large
-share of its rows.  All log features therefore come from one plan over one
-scan:
+share of its rows.  Totals, means and spread therefore combine a user's rows
+before their only shuffle (`user_log_totals`).  Features of the first and last
+days take more steps over the same scan (`user_log_stats`):
 
 1. rows are pre-aggregated to (user, day) with map-side partial
    aggregation, which collapses the shared account's many rows per day
@@ -70,6 +71,32 @@ def daily_usage(logs: DataFrame) -> DataFrame:
     )
 
 
+def user_log_totals(logs: DataFrame) -> DataFrame:
+    """One row per user in the log table with the aggregates that need no head or tail window.
+
+    A user's rows are combined before the one shuffle.  The set of days in each
+    partial result is bounded by the calendar days the table spans.
+    """
+    rows = logs.select("msno", parse_ymd("date").alias("log_date"), "total_secs", "num_100", "num_unq", plays().alias("plays"))
+    n_secs = F.count("total_secs")
+    return rows.groupBy("msno").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("total_secs"), F.lit(0.0)).alias("total_secs_sum"),
+        F.try_divide(F.sum("total_secs"), n_secs).alias("total_secs_mean"),
+        F.coalesce(F.sum("num_100"), F.lit(0)).cast("bigint").alias("num_100_sum"),
+        F.coalesce(F.sum("num_unq"), F.lit(0)).cast("bigint").alias("num_unq_sum"),
+        F.try_divide(F.sum("num_unq"), F.count("num_unq")).alias("num_unq_mean"),
+        F.size(F.collect_set("log_date")).cast("bigint").alias("active_days"),
+        F.max("total_secs").alias("peak_day_secs"),
+        F.stddev_samp("total_secs").alias("secs_std"),
+        F.try_divide(F.sum("num_100"), F.count("num_100")).alias("_m100"),
+        (F.sum("plays") / F.count(F.lit(1))).alias("_mplays"),
+        F.coalesce(F.sum("num_100"), F.lit(0)).alias("_s100"),
+        F.sum("plays").alias("_splays"),
+        F.min("log_date").alias("first_date"),
+        F.max("log_date").alias("last_date"))
+
+
 def user_log_stats(logs: DataFrame, widths: tuple[int, ...] = WINDOW_WIDTHS) -> DataFrame:
     """One row per user in the log table with every log aggregate.
 
@@ -155,22 +182,23 @@ def with_log_engagement(stats: DataFrame, widths: tuple[int, ...] = WINDOW_WIDTH
 
 
 def user_log_features(logs: DataFrame, widths: tuple[int, ...] = WINDOW_WIDTHS) -> DataFrame:
-    """Every per-user log feature, for each user in the log table."""
-    return with_log_engagement(with_log_recency(user_log_stats(logs, widths), logs), widths)
+    """Every per-user log feature, for each user in the log table; without `widths`, those that need no window."""
+    stats = user_log_stats(logs, widths) if widths else user_log_totals(logs)
+    return with_log_engagement(with_log_recency(stats, logs), widths)
 
 
 def log_aggregates(logs: DataFrame) -> DataFrame:
-    return with_log_recency(user_log_stats(logs), logs).select(
+    return with_log_recency(user_log_totals(logs), logs).select(
         "msno", "total_secs_sum", "total_secs_mean", "num_100_sum", "num_unq_sum", "num_unq_mean",
         "active_days", "peak_day_secs", "secs_std", "days_since_last_log", "has_recent_activity")
 
 
 def log_engagement(logs: DataFrame) -> DataFrame:
-    return with_log_engagement(user_log_stats(logs)).select("msno", "completion_rate", "activity_cv")
+    return with_log_engagement(user_log_totals(logs), ()).select("msno", "completion_rate", "activity_cv")
 
 
 def log_engagement_v2(logs: DataFrame) -> DataFrame:
-    return with_log_engagement(user_log_stats(logs)).select(
+    return with_log_engagement(user_log_totals(logs), ()).select(
         "msno", "completion_ratio", "avg_secs_per_active_day", "std_usage")
 
 
@@ -186,13 +214,15 @@ def tail_head_ratios(logs: DataFrame, widths: tuple[int, ...] = WINDOW_WIDTHS) -
     return with_log_engagement(user_log_stats(logs, widths), widths).select("msno", *names)
 
 
-def cohort_log_features(labels: DataFrame, logs: DataFrame, columns: tuple[str, ...] = LOG_FEATURES_V1) -> DataFrame:
-    """The named log features for every distinct labelled user, NULL filled with 0.
+def cohort_log_features(labels: DataFrame, logs: DataFrame, columns: tuple[str, ...] = LOG_FEATURES_V1,
+                        fill_missing: bool = True) -> DataFrame:
+    """The named log features, of those without a window, for every distinct labelled user.
 
-    Users without any log row get 0 everywhere; the recency reference day is
-    taken over the whole log table, cohort or not.
+    Users without any log row get 0 everywhere, or NULL without `fill_missing`;
+    the recency reference day is taken over the whole log table, cohort or not.
     """
-    feats = user_log_features(logs)
+    feats = user_log_features(logs, ())
     users = labels.select("msno").distinct()
     joined = users.join(feats.select("msno", *columns), "msno", "left")
-    return joined.select("msno", *[F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x) for x in columns])
+    missing = F.lit(0.0 if fill_missing else None)
+    return joined.select("msno", *[F.coalesce(F.col(x).cast("double"), missing).alias(x) for x in columns])

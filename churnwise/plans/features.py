@@ -122,7 +122,7 @@ def usage_median(labels: DataFrame, logs: DataFrame, sample: DataFrame | None =
     sample is never gathered into one buffer.  0 when the sample is empty.
     """
     sample = sample if sample is not None else calibration_sample(labels, train_fraction, seed)
-    secs = (log_stats if log_stats is not None else L.user_log_stats(logs)).select("msno", "total_secs_sum")
+    secs = (log_stats if log_stats is not None else L.user_log_totals(logs)).select("msno", "total_secs_sum")
     vals = sample.select("msno").join(secs, "msno", "left").select(
         F.coalesce("total_secs_sum", F.lit(0.0)).alias("v"))
     q = exact_quantiles(vals, [], "v", {"median": 0.5})
@@ -165,7 +165,7 @@ def features_txn(labels: DataFrame, members: DataFrame, payments: DataFrame, cut
 
 def features_v1(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """The 26-feature training table."""
-    return _feature_matrix(_user_table(labels, members, payments, L.user_log_features(logs), cutoff), FEATURES_V1)
+    return _feature_matrix(_user_table(labels, members, payments, L.user_log_features(logs, ()), cutoff), FEATURES_V1)
 
 
 def features_v2(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF,
@@ -179,6 +179,6 @@ def features_v2(labels: DataFrame, members: DataFrame, payments: DataFrame, logs
 
 def interaction_flags(labels: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     pay = P.cohort_payment_table(labels, payments, cutoff).select("msno", "auto_renew_last", "has_recent_txn")
-    log_features = materialize(L.user_log_features(logs).select("msno", "total_secs_sum", "has_recent_activity"))
+    log_features = materialize(L.user_log_features(logs, ()).select("msno", "total_secs_sum", "has_recent_activity"))
     users = pay.join(log_features, "msno", "left")
     return with_interaction_flags(users, usage_median(labels, logs, log_stats=log_features)).select("msno", *INTERACTION_FEATURES)

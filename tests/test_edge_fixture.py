@@ -66,6 +66,13 @@ def test_outside_user_moves_no_sentinel_and_invalid_date_drops(spark, edge_dir):
     assert set(agg) == {"a", "b", "c"}
 
 
+def test_users_without_logs_can_keep_nulls(spark, edge_dir):
+    t = RawTables(spark, edge_dir)
+    filled, kept = ({r.msno: r for r in jobs.L.cohort_log_features(t.labels, t.logs, fill_missing=f).collect()} for f in (True, False))
+    assert (filled["d"].active_days, kept["d"].active_days) == (0, None)
+    assert filled["a"] == kept["a"] and kept["a"].active_days == 4
+
+
 def test_usage_median_with_whole_sample(spark, edge_dir):
     t = RawTables(spark, edge_dir)
     assert FT.usage_median(t.labels, t.logs, train_fraction=1.0).collect()[0].usage_median == 325.0
