@@ -19,6 +19,9 @@ from churnwise.session import work_dir
 LG_K = 10
 MARGIN = 5 * 1.04 / 2 ** (LG_K / 2)
 
+#: A line's rows are dealt to so many tasks for its exact count.
+PARTS = 16
+
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Of (line, site, doc_id) rows, the lines on at least `min_sites` sites, with their first document."""
@@ -26,8 +29,9 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
               .select("line", "first_doc", F.hll_sketch_estimate("sketch").alias("sites"))
               .filter(F.col("sites") >= min_sites * (1 - MARGIN)).checkpoint())
     sure = F.col("sites") > min_sites * (1 + MARGIN)
-    close = spread.filter(~sure).select("line")
-    exact = (lines.join(close, "line", "left_semi").select("line", "site").distinct()
+    close = spread.filter(~sure).select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    exact = (lines.withColumn("part", part).join(close, ["line", "part"], "left_semi").select("line", "site").distinct()
              .groupBy("line").count().filter(F.col("count") >= min_sites).select("line"))
     return spread.filter(sure).select("line", "first_doc").unionByName(
         spread.join(exact, "line", "left_semi").select("line", "first_doc"))
