@@ -16,3 +16,12 @@ def test_lines_on_many_sites_go_but_for_the_first(make):
     lower = {r.doc_id: r.text for r in without_shared_lines(docs, min_sites=4).collect()}
     assert lower[1] == "own line 1\n" and lower[0] == rows[0][1]
     assert without_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_long_lines_go_from_the_second_site_on(make):
+    long, short = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("long", 51), ("short", 50)))
+    rows = [(1, f"{long}\n{short}\none", "a"), (2, f"two\n{long} \n{short}", "b"), (3, f"{long}\nthree", "a")]
+    rows += [(k, f"mine {k}\n" + " ".join(["again"] * 60), "c") for k in (4, 5)]
+    got = {r.doc_id: r for r in without_shared_lines(make(rows)).collect()}
+    assert got[1].text == rows[0][1] and got[2].text == f"two\n{short}" and got[3].text == "three"
+    assert [got[k].cut_lines for k in range(1, 6)] == [0, 1, 1, 0, 0]  # one site may repeat itself
