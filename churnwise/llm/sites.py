@@ -1,10 +1,11 @@
 """Allowing and blocking web pages by rules and by the company their hosts keep.
 
 Rules decide for the hosts and paths they name.  For all other pages the host
-decides: trust spreads along links from hosts whose pages the rules allow, and
-distrust spreads against them from hosts whose pages the rules block, since a
-host answers for what it links to.  Both are personalised PageRanks over the
-graph of hosts.
+decides: trust spreads along links from hosts whose pages the rules allow, as a
+personalised PageRank over the graph of hosts.  Distrust spreads against the
+links from hosts whose pages the rules block, since a host answers for what it
+links to: each takes on the distrust of the hosts it links to, by their shares of
+its own links.  How many others link to the same hosts makes no difference.
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def spread(seeds: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-4, most_rounds: int = 60) -> DataFrame:
-    """Personalised PageRank: (host, score) with score = seed + damping × what its sources hand on.
+    """Scores spread over edges: (host, score) with score = seed + damping × what its sources hand on.
 
     `seeds` has (host, seed); `edges` (source, target, share) with the share
-    of a source's score that goes to the target.
+    of a source's score that the target gets.  Shares add up to one for each
+    source (personalised PageRank) or for each target (a mean of its sources).
     """
     now, change = seeds.select("host", F.col("seed").alias("score")).checkpoint(), None
     for _ in range(most_rounds):
@@ -78,12 +80,11 @@ def host_verdicts(judged: DataFrame, links: DataFrame, *, damping: float = 0.85,
     share = lambda v: (F.count_if(F.col("verdict") == v) / F.count("*")).alias(v)
     seeds = judged.groupBy("host").agg(share("allow"), share("block")).checkpoint()
     pairs = links.filter("source != target").groupBy("source", "target").count().checkpoint()
-    totals = lambda side: pairs.groupBy(side).agg(F.sum("count").alias("all"))
-    onward = pairs.join(totals("source"), "source").select("source", "target", (F.col("count") / F.col("all")).alias("share"))
-    back = pairs.join(totals("target"), "target").select(
-        F.col("target").alias("source"), F.col("source").alias("target"), (F.col("count") / F.col("all")).alias("share"))
-    trust = spread(seeds.select("host", F.col("allow").alias("seed")), onward.checkpoint(), damping).withColumnRenamed("score", "trust")
-    distrust = spread(seeds.select("host", F.col("block").alias("seed")), back.checkpoint(), damping).withColumnRenamed("score", "distrust")
+    totals = pairs.groupBy("source").agg(F.sum("count").alias("all"))
+    onward = pairs.join(totals, "source").select("source", "target", (F.col("count") / F.col("all")).alias("share")).checkpoint()
+    back = onward.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
+    trust = spread(seeds.select("host", F.col("allow").alias("seed")), onward, damping).withColumnRenamed("score", "trust")
+    distrust = spread(seeds.select("host", F.col("block").alias("seed")), back, damping).withColumnRenamed("score", "distrust")
     both = trust.join(distrust, "host", "full").fillna(0.0)
     return both.withColumn("blocked", (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= threshold))
 

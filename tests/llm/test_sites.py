@@ -32,4 +32,14 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     got = {r.page_id: r for r in judge(pages(spark, rows)).collect()}
     assert got[1].verdict == "block" and got[1].rule is None  # two thirds of its host are blocked
     assert got[3].distrust > got[5].distrust > 0 and got[5].trust > got[5].distrust
+    assert got[3].verdict == "block" and got[3].rule is None  # it links to nothing else
     assert got[5].verdict == "allow" and got[6].verdict == "allow" and got[6].distrust == 0
+
+
+def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
+    for n in (1, 30):
+        rows = [("http://bad.net/es/", None), ("http://mixed.org/", LINK.format("bad.net") + LINK.format("fine.org") * 3)]
+        rows += [(f"http://linker{k}.org/", LINK.format("bad.net")) for k in range(n)]
+        got = {r.host: r for r in judge(pages(spark, rows)).collect()}
+        assert all(got[f"linker{k}.org"].verdict == "block" and abs(got[f"linker{k}.org"].distrust - 0.85) < 1e-9 for k in range(n))
+        assert got["mixed.org"].verdict == "allow" and abs(got["mixed.org"].distrust - 0.85 / 4) < 1e-9
