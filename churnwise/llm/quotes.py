@@ -1,18 +1,19 @@
 """Rebuilding conversations from messages that quote one another.
 
 Replies in mail and forums repeat what they answer, each level behind one more
-">".  Quoted passages are hashed in a normal form and joined to the messages
-that wrote them, which tells what each message replies to.  The result holds
+">".  Quoted passages are hashed in a normal form and matched with the messages
+that wrote them, which tells what each message replies to.  Where several wrote
+the same, the rest of the quote and the time decide.  The result holds
 every message once, in reply order, without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.operators.prefix import ranked
-from churnwise.session import work_dir
+from churnwise.session import shuffle_partitions, work_dir
 
 QUOTE = r"^(?:[ \t]?>)+[ \t]?"
 
@@ -34,18 +35,68 @@ def passages(messages: DataFrame) -> DataFrame:
     return parts.select("message_id", "level", F.xxhash64("passage").alias("hash"), F.char_length("passage").alias("chars"))
 
 
+def context(levels: Column, length: Column) -> Column:
+    """Hash of the first `length` levels in an array of (level, hash, parts), counted from the first one."""
+    return F.xxhash64(F.transform(F.slice(levels, 1, length), lambda x: F.struct(x["level"] - levels[0]["level"], x["hash"])))
+
+
+def contexts(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hashes of several levels together: what each message wrote with what it quotes, and what it quotes.
+
+    The first has (hash, message_id), one row for each number of levels, since
+    replies may cut off the deepest ones.  The second has (hash, message_id,
+    level, length): from each quoted level on all levels, the first two, and the
+    first.  A level that is a single passage needs no hash of its own.
+    """
+    whole = found.groupBy("message_id", "level").agg(F.xxhash64(F.array_sort(F.collect_list("hash"))).alias("hash"), F.count("*").alias("parts"))
+    levels = whole.groupBy("message_id").agg(F.array_sort(F.collect_list(F.struct("level", "hash", "parts"))).alias("levels")).checkpoint()
+    useful = (F.col("length") > 1) | (F.col("levels")[0]["parts"] > 1)
+    wrote = (levels.filter(F.col("levels")[0]["level"] == 0)
+             .select("message_id", "levels", F.explode(F.sequence(F.lit(1), F.size("levels"))).alias("length")).filter(useful))
+    quotes = levels.select("message_id", F.filter("levels", lambda x: x["level"] > 0).alias("levels")).filter(F.size("levels") > 0)
+    quotes = quotes.select("message_id", "levels", F.explode(F.sequence(F.lit(1), F.size("levels"))).alias("start"))
+    quotes = quotes.select("message_id", F.slice("levels", F.col("start"), F.size("levels")).alias("levels"))
+    size = F.size("levels")
+    quotes = quotes.select("message_id", "levels", F.explode(F.array_distinct(F.array(size, F.least(size, F.lit(2)), F.lit(1)))).alias("length")).filter(useful)
+    key = context(F.col("levels"), F.col("length")).alias("hash")
+    return wrote.select(key, "message_id"), quotes.select(key, "message_id", F.col("levels")[0]["level"].alias("level"), "length")
+
+
+def latest_authors(wrote: DataFrame, quoted: DataFrame) -> DataFrame:
+    """`quoted` with the latest earlier message in `wrote` that has the same hash, as `author`; rows without one are left out.
+
+    Both are sorted together by hash and message_id and cut into slices, so a
+    passage that very many wrote or quote takes several tasks.  Each slice is
+    told the last author before it.
+    """
+    rows = quoted.withColumn("author", F.lit(None).cast(wrote.schema["message_id"].dataType)).unionByName(
+        wrote.withColumn("author", F.col("message_id")), allowMissingColumns=True)
+    order = ["hash", "message_id", "author"]  # NULLs come first: no message quotes itself
+    rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).withColumn("slice", F.spark_partition_id()).checkpoint()
+    last = rows.filter("author IS NOT NULL").groupBy("slice").agg(F.max(F.struct("hash", "author")).alias("last"))
+    last = rows.select("slice").distinct().join(last, "slice", "left")
+    before = last.select("slice", F.max("last").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    here = F.last("author", ignorenulls=True).over(Window.partitionBy("slice", "hash").orderBy("message_id", "author").rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("here", here).filter("author IS NULL").join(F.broadcast(before), "slice")
+    earlier = F.when(F.col("before.hash") == F.col("hash"), F.col("before.author"))
+    return rows.withColumn("author", F.coalesce("here", earlier)).filter("author IS NOT NULL").select(*quoted.columns, "author")
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """(message_id, reply_to) for each message that quotes an earlier one.
 
-    A message replies to the author of its least deeply quoted passages; if
-    there are several, to the one of whom it quotes most.  Passages that
-    several messages wrote count as the first one's.
+    A message replies to the author of its least deeply quoted passages that
+    are known.  Many messages may have written the same: the one that also
+    quotes the same as stands below those passages comes first, by the number of
+    levels that agree, then the one of whom most is quoted, then the latest.
     """
     found = passages(messages).checkpoint()
-    wrote = found.filter("level = 0").groupBy("hash").agg(F.min("message_id").alias("author"))
-    quoted = found.filter("level > 0").join(wrote, "hash").filter("author < message_id")
-    said = quoted.groupBy("message_id", "level", "author").agg(F.sum("chars").alias("chars"))
-    return said.groupBy("message_id").agg(F.min(F.struct("level", (-F.col("chars")).alias("most"), "author"))["author"].alias("reply_to"))
+    wrote, quoted = contexts(found)
+    wrote = wrote.unionByName(found.filter("level = 0").select("hash", "message_id"))
+    quoted = quoted.withColumn("chars", F.lit(0)).unionByName(
+        found.filter("level > 0").select("hash", "message_id", "level", F.lit(0).alias("length"), "chars"))
+    said = latest_authors(wrote, quoted).groupBy("message_id", "level", "length", "author").agg(F.sum("chars").alias("chars"))
+    return said.groupBy("message_id").agg(F.max(F.struct((-F.col("level")).alias("near"), "length", "chars", "author"))["author"].alias("reply_to"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -29,3 +29,17 @@ def test_long_thread(spark):
     mails = [(i, f"> message {i - 1}\nmessage {i}") for i in range(200)]
     got = conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()
     assert all(r.conversation_id == 0 and r.depth == r.message_id == r.position - 1 for r in got)
+
+
+def test_repeated_passages_stay_in_their_threads(spark):
+    # Mails made up for the tests: ten threads with the same thanks, interleaved, then one after another.
+    mails, expected = [], {}
+    for k in range(10):
+        mails += [(k, f"Question {k}?"), (100 + k, f"> Question {k}?\nThank you."), (200 + k, f"> Thank you.\n>> Question {k}?\nWelcome.\n\nBye."),
+                  (300 + k, f"> Welcome.\n>\n> Bye.\n>> Thank you.\n>>> Question {k}?\nDone.")]
+        expected |= {k: None, 100 + k: k, 200 + k: 100 + k, 300 + k: 200 + k}
+        mails += [(1000 + 3 * k, "Hello."), (1001 + 3 * k, "> Hello.\nHello."), (1002 + 3 * k, "> Hello.\n>> Hello.\nAgain.")]
+        expected |= {1000 + 3 * k: None, 1001 + 3 * k: 1000 + 3 * k, 1002 + 3 * k: 1001 + 3 * k}
+    got = conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == expected
+    assert len({r.conversation_id for r in got}) == 20
