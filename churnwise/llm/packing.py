@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 import struct
 import zlib
 from collections import Counter
@@ -37,11 +38,13 @@ class Ids:
     """Token ids of texts under a byte-level BPE tokenizer, as little-endian unsigned 32-bit numbers.
 
     The rules and ids are the tokenizer's own.  Its pattern for splitting text
-    looks ahead only to divide runs of white space; texts without such runs
-    are split by a plain pattern with the same result, several times faster.
+    looks ahead only to divide runs of white space; texts without two white
+    space characters in a row are split by a plain pattern with the same
+    result, several times faster.
     """
 
     SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+    RUN = re.compile(r"\s\s")
 
     def __init__(self, tokenizer: str, end_id: int):
         self.whole = Tokenizer.from_str(tokenizer)
@@ -54,8 +57,7 @@ class Ids:
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""
-        single = len(text.split()) == text.count(" ") + text.count("\n") + 1
-        if not single or any(t in text for t in self.special):
+        if self.RUN.search(text) or any(t in text for t in self.special):
             ids = self.whole.encode(text, add_special_tokens=False).ids
         else:
             ids = self.plain.encode_ordinary(text)

@@ -3,18 +3,32 @@ import struct
 import zlib
 from collections import Counter
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers, trainers
 
 from churnwise.llm.packing import Ids, best_fit, bins, evolve, load_tokenizer, pack
 
 
 def test_ids_equal_the_tokenizers_own():
     own, ids = Tokenizer.from_str(load_tokenizer()), Ids(load_tokenizer(), 2)
-    for text in ["It's a  test", "a\n\n b", "x\n", "\ty", " lead", "é\xa0b", "a<|endoftext|>b c", "", "don't I'll 've", "日本 語，テ", "12 345a ½ \x1c y"]:
+    for text in ["It's a  test", "a\n\n b", "x\n", "\ty", " lead", "é\xa0b", "a<|endoftext|>b c", "", "don't I'll 've", "日本 語，テ", "12 345a ½ \x1c y",
+                 "a\t b", "10\u00a0 km", "a  b\tc", "a\u3000 b", "a\x85 b", "a \u2028b", "a\r\nb", "a\tb", "a\u00a0b ", "\x1c b", "\u200b b"]:
         expected = own.encode(text, add_special_tokens=False).ids + [2]
         assert ids(text) == struct.pack(f"<{len(expected)}I", *expected)
 
 
+def test_white_space_of_two_kinds_is_split_like_the_tokenizer_does():
+    # A small tokenizer and its texts, made up for the test.
+    own = Tokenizer(models.BPE())
+    own.pre_tokenizer, own.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    trainer = trainers.BpeTrainer(vocab_size=400, special_tokens=["<end>"], initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False)
+    own.train_from_iterator(["a b km the km b a"] * 50, trainer)
+    ids = Ids(own.to_str(), 0)
+    spaces = " \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003\u2028\u3000\u200b"
+    for text in ["a\t b", "10\u00a0 km", "a  b\tkm", *[f"a{x}{y}b{x}" for x in spaces for y in ["", *spaces]]]:
+        expected = own.encode(text, add_special_tokens=False).ids + [0]
+        assert ids(text) == struct.pack(f"<{len(expected)}I", *expected), repr(text)
+
+
 def least_bins(counts, capacity):
     """Lower bound on the sequences needed: pieces over half the capacity can't share one, and small ones only fill what is left."""
     least = 0
