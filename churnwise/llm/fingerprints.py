@@ -10,9 +10,6 @@ sum of the larger ones.  All of it is column arithmetic.
 
 from __future__ import annotations
 
-import json
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,44 +17,30 @@ from churnwise.llm.common import read
 from churnwise.session import shuffle_partitions
 
 SAMPLES = 48
-#: Gamma variates are looked up at this many evenly spaced quantiles.
-QUANTILES = 1024
 WHITE = " \t\n\x0b\x0c\r"
 
 
-def gamma_quantiles(n: int = QUANTILES) -> list[float]:
-    """Quantiles (i + 1/2) / n of the gamma distribution with shape 2 and scale 1."""
-    out, x = [], 0.0
-    for i in range(n):
-        p, x = (i + 0.5) / n, max(x, 0.01)
-        for _ in range(50):  # Newton steps on 1 - (1 + x) e^-x = p
-            x -= (1 - (1 + x) * math.exp(-x) - p) / (x * math.exp(-x))
-        out.append(x)
-    return out
-
-
-GAMMAS = json.dumps(gamma_quantiles())
-LOG_GAMMAS = json.dumps([math.log(x) for x in gamma_quantiles()])
+def uniform(bits: Column) -> Column:
+    """A number between 0 and 1, both excluded, from the lowest 32 bits."""
+    return (bits.bitwiseAND(0xFFFFFFFF) + 0.5) * 2.0 ** -32
 
 
-def constant(numbers: str) -> Column:
-    """An array of numbers written as JSON: one constant in the plan, not one for each number."""
-    return F.from_json(F.lit(numbers), "array<double>")
+def gamma(bits: Column) -> Column:
+    """A gamma variate with shape 2 and scale 1 from 64 bits."""
+    return -F.log(uniform(bits) * uniform(F.shiftrightunsigned(bits, 32)))
 
 
-def draw(bits: Column, weight: Column) -> Column:
-    """What a word of some weight draws from its hash in one sample; NULL for weight 0.
+def draw(r: Column, log_c: Column, bits: Column, weight: Column) -> Column:
+    """What a word of some weight draws in one sample, given its variates and further bits; NULL for weight 0.
 
     The smallest draw wins.  The lowest 16 bits name the word and its
     quantised weight.
     """
-    at = lambda shift: F.shiftrightunsigned(bits, shift).bitwiseAND(QUANTILES - 1).cast("int")
-    r, log_c = F.get(constant(GAMMAS), at(0)), F.get(constant(LOG_GAMMAS), at(10))
-    uniform = F.shiftrightunsigned(bits, 20) * 2.0 ** -44
-    step = F.when(weight == 1, F.lit(0)).otherwise(F.floor(F.log(weight) / r + uniform))
-    value = log_c - r * (step - uniform + 1)  # between -40 and 3 for any weight
-    name = (F.shiftrightunsigned(bits, 30) + step * 40503).bitwiseAND(0xFFFF)
-    return F.when(weight > 0, F.shiftleft(((value + 64) * 2.0 ** 32).cast("bigint"), 16) + name)
+    shift = F.shiftrightunsigned(bits, 20) * 2.0 ** -44
+    step = F.when(weight == 1, F.lit(0)).otherwise(F.floor(F.log(weight) / r + shift))
+    value = log_c - r * (step - shift + 1)  # between -100 and 4 for any weight
+    name = (bits + step * 40503).bitwiseAND(0xFFFF)
+    return F.when(weight > 0, F.shiftleft(((value + 128) * 2.0 ** 32).cast("bigint"), 16) + name)
 
 
 def signatures(docs: DataFrame, keys: list[str], versions: list[str]) -> DataFrame:
@@ -72,8 +55,9 @@ def signatures(docs: DataFrame, keys: list[str], versions: list[str]) -> DataFra
     terms = (texts.select(*keys, "version", F.explode("words").alias("word")).select(*keys, "version", F.xxhash64("word").alias("term"))
              .groupBy(*keys, "term").agg(*[F.count_if(F.col("version") == k).alias(f"w{k}") for k in range(len(versions))]))
     draws = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))).alias("number"))
-    draws = draws.withColumn("bits", F.xxhash64("term", "number"))
-    least = draws.groupBy(*keys, "number").agg(*[F.min(draw(F.col("bits"), F.col(f"w{k}"))).alias(f"w{k}") for k in range(len(versions))])
+    hashed = lambda k: F.xxhash64("term", "number", F.lit(k))
+    draws = draws.select("*", gamma(hashed(0)).alias("r"), F.log(gamma(hashed(1))).alias("log_c"), hashed(2).alias("bits"))
+    least = draws.groupBy(*keys, "number").agg(*[F.min(draw(F.col("r"), F.col("log_c"), F.col("bits"), F.col(f"w{k}"))).alias(f"w{k}") for k in range(len(versions))])
     rows = F.array_sort(F.collect_list(F.struct("number", *[F.col(f"w{k}").bitwiseAND(0xFFFF).cast("int").alias(v) for k, v in enumerate(versions)])))
     return least.groupBy(*keys).agg(rows.alias("rows")).select(*keys, *[F.col("rows")[v].alias(v) for v in versions])
 

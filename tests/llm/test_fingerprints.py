@@ -2,7 +2,9 @@ import hashlib
 import random
 from collections import Counter
 
-from churnwise.llm.fingerprints import SAMPLES, gamma_quantiles, with_fingerprints
+from pyspark.sql import functions as F
+
+from churnwise.llm.fingerprints import SAMPLES, gamma, with_fingerprints
 
 
 def similarity(a, b):
@@ -10,9 +12,18 @@ def similarity(a, b):
     return sum((a & b).values()) / sum((a | b).values())
 
 
-def test_gamma_quantiles():
-    x = gamma_quantiles(1000)
-    assert x == sorted(x) and abs(sum(x) / 1000 - 2) < 0.01
+def test_gamma_variates_have_their_tails(spark):
+    x = spark.range(1_000_000).select(gamma(F.xxhash64("id")).alias("x"))
+    mean, low, high = x.agg(F.mean("x"), F.count_if(F.col("x") < 0.01), F.count_if(F.col("x") > 12)).first()
+    assert abs(mean - 2) < 0.01 and abs(low - 49.7) < 35 and abs(high - 79.9) < 45
+
+
+def test_long_texts_are_as_alike_as_their_words(make):
+    often = " ".join(f"often{k % 50}" for k in range(25_000))
+    texts = [f"{often} " + " ".join(f"once{i}x{k}" for k in range(25_000)) for i in range(12)]
+    got = with_fingerprints(make(enumerate(texts))).collect()
+    exact = similarity(texts[0], texts[1])
+    assert abs(sum(r.near_next for r in got) / len(got) - exact) < 4 * (exact * (1 - exact) / SAMPLES / len(got)) ** 0.5 * 1.5
 
 
 def test_collision_rate_is_generalised_jaccard(make):
