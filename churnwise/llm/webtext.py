@@ -4,8 +4,9 @@ A page is read as a row of text blocks, each with the path of tags from the
 root down to it.  Blocks that share a path share a purpose: the paragraphs of
 an article, the entries of a menu.  For every path the mean text length and
 the mean number of punctuation marks of its blocks are taken, smoothed along
-the page, and fused into one ratio.  Paths above a threshold hold the content,
-and the element around most of their text is the article.
+the page, and fused into one ratio.  Paths above a threshold hold the content.
+Short blocks join it if they lie in the element around most of its text, between
+other content, or are headings right before it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +52,7 @@ BESIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "ban
 #: These name a page's head unless they stand inside an article.
 HEADER = {"header", "masthead"}
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 @dataclass
@@ -155,7 +158,17 @@ def main_text(page: str | None) -> str:
     around = max((p for p, n in mass.items() if 2 * n > most), key=len)
     marked = [k for k, name in enumerate(around) if name.split(".")[0] in ARTICLE]
     around = around[:marked[0] + 1] if marked else around
-    return "\n".join(b.text for b in found if b.path[:len(around)] == around)
+    common = commonprefix([p[:-1] for p in chosen])
+    places = [k for k, b in enumerate(found) if b.path in chosen]
+    kept: list[str] = []
+    follows = False  # whether the next block is kept
+    for k, b in reversed([*enumerate(found)]):
+        between = places[0] < k < places[-1] and b.path[:len(common)] == common and 2 * b.linked <= len(b.text)
+        heads = follows and bool(b.path) and b.path[-1].split(".")[0] in HEADINGS
+        follows = b.path in chosen or b.path[:len(around)] == around or between or heads
+        if follows:
+            kept.append(b.text)
+    return "\n".join(reversed(kept))
 
 
 def article(page: Column) -> Column:

@@ -18,6 +18,13 @@ def test_article_only():
                                "Nobody minded—not even the miller, who slept.\nOk.\nOne\nTwo")
 
 
+def test_all_content_paths_are_kept():
+    lead, body = ("The mill stood by the river, and it was old. " * n for n in (8, 12))
+    page = (f"<body><div class=links><a href=/a>More mills</a></div><h1>Mills</h1><div class=lead><p>{lead}</div><div class=by>By a miller</div>"
+            f"<div class=links><a href=/b>More rivers</a></div><div class=body><p>{body}<p>{body}</div><div class=end>Top</div></body>")
+    assert main_text(page) == "\n".join(["Mills", lead.strip(), "By a miller", body.strip(), body.strip()])
+
+
 def test_cut_off_and_odd_pages():
     assert main_text("<article><p>One &amp; two.</p><p>Three <b>fo") == "One & two.\nThree fo"
     assert main_text("<article><p>One.</p><p cla") == "One."
