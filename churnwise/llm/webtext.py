@@ -28,8 +28,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)"
     r"|</?\Z", re.S)
-NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 #: Elements whose content is not markup; it ends at their end tag.
@@ -49,6 +49,9 @@ BESIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "ban
                 "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disclaimer", "discussion",
                 "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "popup",
                 "promo", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe"}
+#: Words that may stand beside them in a name, as in "site-footer".
+PLACE_WORDS = {"area", "bar", "bottom", "box", "container", "global", "left", "links", "list", "main", "page", "primary", "right",
+               "secondary", "section", "site", "top", "widget", "wrapper"}
 #: These name a page's head unless they stand inside an article.
 HEADER = {"header", "masthead"}
 ARTICLE = {"article", "main"}
@@ -60,19 +63,28 @@ class Block:
     path: tuple[str, ...]
     text: str
     linked: int
+    doubt: int = 0  # length of the path to an element of the article that is named like one beside it
+
+
+def named(tokens: list[str], words: set[str]) -> bool:
+    """Whether a whole class, id or role is made of such words, and not just has one in it."""
+    parts = [set(re.findall(r"[a-z]+", token)) for token in tokens]
+    return any(x & words and x <= words | BESIDE_WORDS | PLACE_WORDS for x in parts)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without those in elements beside the article."""
     out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, its name in paths, whether it is beside the article
+    stack: list[tuple[str, str, bool, bool]] = []  # tag, its name in paths, whether it is beside the article, whether it may be
     parts: list[str] = []
     linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            out.append(Block(tuple(name for tag, name, _ in stack if tag not in INLINE), text, linked))
+            open_now = [(name, doubt) for tag, name, _, doubt in stack if tag not in INLINE]
+            doubt = next((k for k, (_, doubt) in enumerate(open_now, 1) if doubt), 0)
+            out.append(Block(tuple(name for name, _ in open_now), text, linked, doubt))
         parts.clear()
         linked = 0
 
@@ -115,12 +127,15 @@ def blocks(page: str) -> list[Block]:
                     break
             if tag not in INLINE:
                 flush()
-            words = {w for _, *v in NAMED.findall(found["rest"]) for w in re.findall(r"[a-z]+", "".join(v).lower())}
+            values = [(name.lower(), "".join(v).lower()) for name, *v in ATTRIBUTE.findall(found["rest"])]
+            tokens = [x for name, v in values if name in ("class", "id", "role") for x in v.split()]
+            words = {w for x in tokens for w in re.findall(r"[a-z]+", x)}
             inside = any(t in ARTICLE for t, *_ in stack)
-            beside = (stack[-1][2] if stack else False) or tag in BESIDE or bool(HIDDEN.search(found["rest"]))
-            beside |= tag not in ARTICLE | {"html", "body"} and bool(words & BESIDE_WORDS)
-            beside |= not inside and tag not in {"html", "body"} and bool(({tag} | words) & HEADER)
-            stack.append((tag, ".".join([tag, *sorted(words)]), beside))
+            beside = (stack[-1][2] if stack else False) or tag in BESIDE
+            beside |= any(name == "hidden" or name == "style" and bool(UNSHOWN.search(v)) for name, v in values)
+            doubt = tag not in ARTICLE | {"html", "body"} and named(tokens, BESIDE_WORDS)
+            beside |= not inside and (doubt or tag not in {"html", "body"} and (tag in HEADER or named(tokens, HEADER)))
+            stack.append((tag, ".".join([tag, *sorted(words)]), beside, doubt))
     say(page[at:])
     flush()
     return out
@@ -137,7 +152,7 @@ def content_paths(found: list[Block], share: float = 0.25) -> set[tuple[str, ...
     smooth = lambda x: [(a + 2 * b + c) / 4 for a, b, c in zip([x[0], *x], x, [*x[1:], x[-1]])]
     fused: dict[tuple[str, ...], float] = {}
     for b, chars, n in zip(found, smooth(length), smooth(marks)):
-        fused[b.path] = max(fused.get(b.path, 0.0), chars * (1 + n))
+        fused[b.path] = max(fused.get(b.path, 0.0), chars * (1 + n) / (2 if b.doubt else 1))
     weight = sum(len(b.text) for b in found)
     mean = sum(fused[b.path] * len(b.text) for b in found) / weight
     return {path for path, x in fused.items() if x >= share * mean}
@@ -160,12 +175,14 @@ def main_text(page: str | None) -> str:
     around = around[:marked[0] + 1] if marked else around
     common = commonprefix([p[:-1] for p in chosen])
     places = [k for k, b in enumerate(found) if b.path in chosen]
+    sure = {p[:b.doubt] for b in found if b.doubt for p in [b.path] if p in chosen}
     kept: list[str] = []
     follows = False  # whether the next block is kept
     for k, b in reversed([*enumerate(found)]):
         between = places[0] < k < places[-1] and b.path[:len(common)] == common and 2 * b.linked <= len(b.text)
         heads = follows and bool(b.path) and b.path[-1].split(".")[0] in HEADINGS
-        follows = b.path in chosen or b.path[:len(around)] == around or between or heads
+        belongs = not b.doubt or b.path[:b.doubt] in sure
+        follows = b.path in chosen or belongs and (b.path[:len(around)] == around or between) or heads
         if follows:
             kept.append(b.text)
     return "\n".join(reversed(kept))

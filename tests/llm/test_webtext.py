@@ -25,6 +25,15 @@ def test_all_content_paths_are_kept():
     assert main_text(page) == "\n".join(["Mills", lead.strip(), "By a miller", body.strip(), body.strip()])
 
 
+def test_names_inside_an_article_do_not_remove_its_text():
+    text = "The mill stood by the river, and it was old. " * 5
+    parts = [f'<p>{text}</p>', '<h2 id="related-work">Related work</h2>', f'<section id="discussion"><h2>Discussion</h2><p>{text}</p><ul><li>One</ul></section>',
+             '<h2 id="search-trees">Search trees</h2>', '<p id="ad-hoc">Ad hoc.</p>', '<p title="a hidden mill">See <a href="/hidden/">there</a>.</p>']
+    share, unseen = '<div class="share">Share this</div>', f'<p hidden>{text}</p><p style="display: none">{text}</p>'
+    expected = [text.strip(), "Related work", "Discussion", text.strip(), "One", "Search trees", "Ad hoc.", "See there."]
+    assert main_text(f"<article>{''.join(parts)}{share}{unseen}</article>") == "\n".join(expected)
+
+
 def test_cut_off_and_odd_pages():
     assert main_text("<article><p>One &amp; two.</p><p>Three <b>fo") == "One & two.\nThree fo"
     assert main_text("<article><p>One.</p><p cla") == "One."
