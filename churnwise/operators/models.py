@@ -19,10 +19,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import SEED
+from churnwise.operators.explanations import Leaf, leaves
 
 
 def training_frame(features: DataFrame, split: DataFrame, weights: DataFrame, feature_cols: tuple[str, ...]) -> DataFrame:
@@ -95,6 +96,29 @@ class _DenseImportances:
         return self.values
 
 
+def save_boosted(model: GBTClassificationModel | BoostedPrefix, facts: DataFrame, folder: str) -> None:
+    """Save a boosted model, whole or cut, with a one-row table of whatever scoring needs; replaces an earlier one."""
+    whole, rounds = (model.model, model.rounds) if isinstance(model, BoostedPrefix) else (model, len(model.trees))
+    whole.write().overwrite().save(f"{folder}/model")
+    facts.withColumn("rounds", F.lit(rounds)).write.mode("overwrite").json(f"{folder}/facts")
+
+
+def load_boosted(spark: SparkSession, folder: str) -> tuple[BoostedPrefix, DataFrame]:
+    """A saved model, cut as it was when saved, and its facts."""
+    facts = spark.read.json(f"{folder}/facts")
+    return BoostedPrefix(GBTClassificationModel.load(f"{folder}/model"), facts.first()["rounds"]), facts
+
+
+def saved_leaves(spark: SparkSession, folder: str) -> list[Leaf]:
+    """Leaves of a saved model's trees, with values in log-odds (twice the margin)."""
+    model, _ = load_boosted(spark, folder)
+    nodes = spark.read.parquet(f"{folder}/model/data").filter(F.col("treeID") < model.rounds).collect()  # bounded by rounds and depth
+    trees: dict[int, list] = {}
+    for node in nodes:
+        trees.setdefault(node["treeID"], []).append(node["nodeData"])
+    return [leaf for i, tree in sorted(trees.items()) for leaf in leaves(tree, 2 * model.model.treeWeights[i])]
+
+
 # Presets ---------------------------------------------------------------------------------
 
 @dataclass(frozen=True)

@@ -112,22 +112,28 @@ def txn_medians(labels: DataFrame, payments: DataFrame, cutoff: str = CUTOFF) ->
         "msno", "payment_plan_days_median", "actual_amount_paid_median")
 
 
-def with_txn_recency(users: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """Add `days_since_last_txn` and `has_recent_txn` to a labelled-user table.
+def _days_since(cutoff: str) -> Column:
+    return F.datediff(F.lit(cutoff).cast("date"), F.col("txn_last_date"))
 
-    `users` holds one row per labelled user with `txn_last_date` (NULL when
-    the user has no kept payment).  Users without payments get the largest
-    observed gap plus one (1 when nobody has one); the recent flag is taken
-    after that fill, so they count as recent when the gap is under 30 days.
+
+def missing_gap(users: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """One row: the gap that stands for "never paid", one day above the largest observed (1 when nobody has one)."""
+    return users.agg(F.coalesce(F.max(_days_since(cutoff)) + 1, F.lit(1)).alias("missing_gap"))
+
+
+def with_txn_recency(users: DataFrame, cutoff: str = CUTOFF, gap: DataFrame | None = None) -> DataFrame:
+    """Add `days_since_last_txn` and `has_recent_txn` to a user table.
+
+    `users` holds one row per user with `txn_last_date` (NULL when the user
+    has no kept payment).  Users without payments get the `missing_gap` of
+    these users, or the given one; the recent flag is taken after that fill,
+    so they count as recent when the gap is under 30 days.
     """
-    days = F.datediff(F.lit(cutoff).cast("date"), F.col("txn_last_date"))
-    with_days = users.withColumn("_days", days)
-    sentinel = with_days.agg(F.coalesce(F.max("_days") + 1, F.lit(1)).alias("_fill"))
-    filled = F.coalesce(F.col("_days"), F.col("_fill")).cast("int")
-    return (with_days.crossJoin(F.broadcast(sentinel))
-            .withColumn("days_since_last_txn", filled)
+    gap = gap if gap is not None else missing_gap(users, cutoff)
+    return (users.crossJoin(F.broadcast(gap.select("missing_gap")))
+            .withColumn("days_since_last_txn", F.coalesce(_days_since(cutoff), F.col("missing_gap")).cast("int"))
             .withColumn("has_recent_txn", F.when(F.col("days_since_last_txn") < 30, 1).otherwise(0))
-            .drop("_days", "_fill"))
+            .drop("missing_gap"))
 
 
 def with_txn_derived(users: DataFrame) -> DataFrame:

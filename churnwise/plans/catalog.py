@@ -25,6 +25,7 @@ KEYS: dict[str, list[str]] = {
     "txn_history_counts": ["msno"],
     "valid_txn_features": ["msno"],
     "member_payment_profile": ["msno"],
+    "membership_spells": ["msno", "spell_no"],
     "one_to_one_key_check": ["table_name", "msno"],
     "log_aggregates": ["msno"],
     "log_engagement": ["msno"],

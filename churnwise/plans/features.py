@@ -108,9 +108,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _user_table(labels: DataFrame, members: DataFrame, payments: DataFrame, log_features: DataFrame, cutoff: str) -> DataFrame:
+def _user_table(labels: DataFrame, members: DataFrame, payments: DataFrame, log_features: DataFrame, cutoff: str,
+                gap: DataFrame | None = None) -> DataFrame:
     base = materialize(baseline_table(labels, members, payments, cutoff))
-    users = P.with_txn_derived(P.with_txn_recency(base, cutoff))
+    users = P.with_txn_derived(P.with_txn_recency(base, cutoff, gap))
     return users.join(log_features, "msno", "left")
 
 
@@ -126,7 +127,7 @@ def usage_median(labels: DataFrame, logs: DataFrame, sample: DataFrame | None =
     vals = sample.select("msno").join(secs, "msno", "left").select(
         F.coalesce("total_secs_sum", F.lit(0.0)).alias("v"))
     q = exact_quantiles(vals, [], "v", {"median": 0.5})
-    return q.select(F.coalesce(F.col("median"), F.lit(0.0)).alias("usage_median"))
+    return q.agg(F.coalesce(F.max("median"), F.lit(0.0)).alias("usage_median"))
 
 
 def with_interaction_flags(users: DataFrame, median: DataFrame) -> DataFrame:
@@ -169,14 +170,26 @@ def features_v1(labels: DataFrame, members: DataFrame, payments: DataFrame, logs
 
 
 def features_v2(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF,
-                train_fraction: float = 0.8, seed: int = SEED) -> DataFrame:
-    """The 44-feature training table with windowed usage and interaction flags."""
+                train_fraction: float = 0.8, seed: int = SEED, reference: DataFrame | None = None) -> DataFrame:
+    """The 44-feature table with windowed usage and interaction flags.
+
+    Two features compare a user with the labelled ones.  For users who are
+    scored later, pass what `reference_values` gave for those the model was
+    trained on; then no user's features depend on who else is in the table.
+    """
     log_features = materialize(L.user_log_features(logs))
-    users = _user_table(labels, members, payments, log_features, cutoff)
-    median = usage_median(labels, logs, train_fraction=train_fraction, seed=seed, log_stats=log_features)
+    users = _user_table(labels, members, payments, log_features, cutoff, reference)
+    median = reference.select("usage_median") if reference is not None else usage_median(
+        labels, logs, train_fraction=train_fraction, seed=seed, log_stats=log_features)
     return _feature_matrix(with_interaction_flags(users, median), FEATURES_V2)
 
 
+def reference_values(labels: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """One row with the labelled users' `usage_median` and `missing_gap`."""
+    stats = labels.select("msno").join(P.user_payment_stats(payments, cutoff).select("msno", "txn_last_date"), "msno")
+    return usage_median(labels, logs).crossJoin(P.missing_gap(stats, cutoff))
+
+
 def interaction_flags(labels: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     pay = P.cohort_payment_table(labels, payments, cutoff).select("msno", "auto_renew_last", "has_recent_txn")
     log_features = materialize(L.user_log_features(logs, ()).select("msno", "total_secs_sum", "has_recent_activity"))

@@ -18,6 +18,7 @@ from churnwise.operators import payments as P
 from churnwise.operators import profile as PR
 from churnwise.operators import ranking as R
 from churnwise.operators import sampling as S
+from churnwise.operators import spells as SP
 from churnwise.operators import validation as V
 from churnwise.plans import features as FT
 from churnwise.sources import RawTables, output_dir, write_table
@@ -93,6 +94,11 @@ def valid_txn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.valid_txn_features(t.labels, t.payments)
 
 
+def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's membership history, for labelling later cohorts."""
+    return SP.membership_spells(_tables(spark, data_dir).payments)
+
+
 def member_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return P.member_payment_profile(t.labels, t.members, t.payments)

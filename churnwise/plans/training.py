@@ -12,6 +12,7 @@ import logging
 import threading
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from churnwise.operators import evaluation as E
 from churnwise.operators import models as MD
 from churnwise.operators import ranking as R
 from churnwise.operators import sampling as S
+from churnwise.operators.explanations import explain
 from churnwise.plans import features as FT
 from churnwise.sources import RawTables, output_dir, write_table
 
@@ -288,6 +290,42 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("score") >= E.THRESHOLD, 1).otherwise(0).alias("predicted"))
 
 
+def save_final_model(spark: SparkSession, data_dir: str) -> str:
+    """Train the final preset and save it with the labelled users' reference values; returns its folder."""
+    lb, folder = lab(spark, data_dir), output_dir(spark, "final_model")
+    t = lb.tables
+    MD.save_boosted(lb.early_stopped("final").model, FT.reference_values(t.labels, t.payments, lb._logs()), folder)
+    return folder
+
+
+def score_members(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Members without a churn label, ranked by a saved model; nothing is trained."""
+    t = RawTables(spark, data_dir)
+    model, facts = MD.load_boosted(spark, model_dir)
+    new = t.members.select("msno").join(t.labels, "msno", "left_anti").withColumn("is_churn", F.lit(None).cast("int"))
+    features = FT.features_v2(new, t.members, t.payments, t.logs, reference=facts)
+    vector = VectorAssembler(inputCols=list(FT.FEATURES_V2), outputCol="features").transform(features)
+    scored = MD.positive_probability(model, vector).withColumn("model", F.lit("final")).persist(StorageLevel.MEMORY_AND_DISK)
+    return R.churn_ranking(scored).select("msno", "churn_proba", "risk_tier", "rank")
+
+
+def score_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the final model, then rank the members who have no churn label yet with the saved one."""
+    ranking = score_members(spark, data_dir, save_final_model(spark, data_dir))
+    path = output_dir(spark, "score_new_members")
+    write_table(ranking, path, name="ranking of new members")
+    return spark.read.parquet(path)
+
+
+def explain_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled user and feature, how much it raises or lowers the final model's log-odds of churn."""
+    leaves = MD.saved_leaves(spark, save_final_model(spark, data_dir))
+    lb = lab(spark, data_dir)
+    frame = lb.frame("v2_44")
+    scores = MD.positive_probability(lb.early_stopped("final").model, frame).select("msno", "score")
+    return explain(frame.select("msno", "features").join(scores, "msno"), leaves, FT.FEATURES_V2)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _importance_frame(spark, lab(spark, data_dir).early_stopped("final").model, FT.FEATURES_V2)
 
