@@ -75,8 +75,8 @@ def as_text(signature: str) -> Column:
 def followed(docs: DataFrame) -> DataFrame:
     """Each document with the text that follows it in descending order of doc_id; the first follows the last.
 
-    The order is cut into slices at ids taken from the data, and each slice
-    also gets a copy of the row that follows it, marked `border`.  So one
+    The order is cut into slices at ids drawn from the data by their hash, some
+    twenty for each slice, and each slice also gets a copy of the row that follows it, marked `border`.  So one
     shuffle brings neighbours together.  Returns slice, place (in the slice),
     border, doc_id, text, next_text.  NULL texts are empty, equal ids are in
     text order and NULL ids come last.
@@ -84,8 +84,10 @@ def followed(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = 4 * shuffle_partitions(spark)
-    cuts, first = rows.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 100 * parts), F.max("doc_id")).first()
-    heads = sorted({*(cuts or []), *([] if first is None else [first])}, reverse=True)  # each opens a slice
+    n, first = rows.agg(F.count("doc_id"), F.max("doc_id")).first()
+    drawn = rows.filter("doc_id IS NOT NULL").filter(F.pmod(F.xxhash64("doc_id"), F.lit(n // (20 * parts) + 1)) == 0)
+    ids = sorted(r[0] for r in drawn.select("doc_id").distinct().collect())
+    heads = sorted({*(ids[i * len(ids) // parts] for i in range(parts) if ids), *([] if first is None else [first])}, reverse=True)  # each opens a slice
     steps = [1 << b for b in reversed(range(len(heads).bit_length()))]
     table = F.array(*map(F.lit, heads or [0]))
     place = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0),  # binary search

@@ -49,3 +49,13 @@ def test_collision_rate_is_generalised_jaccard(make):
     assert with_fingerprints(make([])).count() == 0
     assert [r.near_next for r in with_fingerprints(make([(3, "only one")])).collect()] == [1.0]
     assert with_fingerprints(make([(None, "a"), (None, "b")])).count() == 2
+
+
+def test_ids_too_large_for_floating_point_numbers(spark, make):
+    """Neighbouring ids near 2^60 are equal as doubles, but their texts still follow one another."""
+    rows = [(2 ** 60 + i, f"first{i} second{i} third{i} fourth{i}") for i in range(300)]
+    got = {r.doc_id: r.edited_sha256 for r in with_fingerprints(make(rows)).collect()}
+    after = dict(zip(range(300), [299, *range(299)]))
+    for i, (doc, text) in enumerate(rows):
+        half = len(text) // 2
+        assert got[doc] == hashlib.sha256((text[:len(text) - half] + rows[after[i]][1][:half]).encode()).hexdigest()
