@@ -26,6 +26,8 @@ MARGIN = 5 * 1.04 / 2 ** (LG_K / 2)
 #: Lines of more words are long.
 LONG_WORDS = 50
 
+WHITE = " \t\r\x0b\x0c"
+
 #: A line's rows are dealt to so many tasks for its exact count.
 PARTS = 16
 
@@ -59,7 +61,7 @@ def without_shared_lines(docs: DataFrame, *, site: str = "source", min_sites: in
     """
     work_dir(docs.sparkSession)
     lines = (docs.select("doc_id", F.xxhash64(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-             .select("doc_id", "site", "place", F.trim("line").alias("line")).filter("line != ''")
+             .select("doc_id", "site", "place", F.btrim("line", F.lit(WHITE)).alias("line")).filter("line != ''")
              .select("doc_id", "site", "place", F.xxhash64("line").alias("line"), (word_count(F.col("line")) > LONG_WORDS).alias("long")).checkpoint())
     cut = (lines.join(shared_lines(lines, min_sites), "line").filter("doc_id != first_doc")
            .groupBy("doc_id").agg(F.collect_set("place").alias("_cut")))

@@ -18,6 +18,12 @@ def test_lines_on_many_sites_go_but_for_the_first(make):
     assert without_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_line_ends_of_other_systems(make):
+    rows = [(i, f"own line {i}\r\n\r\nShared notice\t\r\nend {i}\r\n", f"site{i}") for i in range(12)]
+    text = {r.doc_id: r.text for r in without_shared_lines(make(rows)).collect()}
+    assert text[0] == rows[0][1] and text[5] == "own line 5\r\n\r\nend 5\r\n"
+
+
 def test_long_lines_go_from_the_second_site_on(make):
     long, short = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("long", 51), ("short", 50)))
     rows = [(1, f"{long}\n{short}\none", "a"), (2, f"two\n{long} \n{short}", "b"), (3, f"{long}\nthree", "a")]
