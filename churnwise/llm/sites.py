@@ -4,12 +4,15 @@ Rules decide for the hosts and paths they name.  For all other pages the host
 decides: trust spreads along links from hosts whose pages the rules allow, as a
 personalised PageRank over the graph of hosts.  Distrust spreads against the
 links from hosts whose pages the rules block, since a host answers for what it
-links to: each takes on the distrust of the hosts it links to, by their shares of
-its own links.  How many others link to the same hosts makes no difference.
+links to: each takes on the mean distrust of the hosts it links to, weighted by
+its own links, if that is more than its own pages earn it.  How many others link
+to the same hosts makes no difference, nor do circles of links add anything.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,23 +52,24 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
         for v, h, p in rules]))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-4, most_rounds: int = 60) -> DataFrame:
-    """Scores spread over edges: (host, score) with score = seed + damping × what its sources hand on.
+def spread(seeds: DataFrame, edges: DataFrame, damping: float, join: Callable[[str], Column] = F.sum, tolerance: float = 1e-4) -> DataFrame:
+    """Scores spread over edges: (host, score) with score = seed joined with damping × what its sources hand on.
 
     `seeds` has (host, seed); `edges` (source, target, share) with the share
     of a source's score that the target gets.  Shares add up to one for each
-    source (personalised PageRank) or for each target (a mean of its sources).
+    source (personalised PageRank, `join` the sum) or for each target (a mean of
+    its sources, `join` the maximum).  Either way each round changes scores by
+    `damping` times as much as the last at most, so that they settle.
     """
     now, change = seeds.select("host", F.col("seed").alias("score")).checkpoint(), None
-    for _ in range(most_rounds):
+    while True:
         given = (edges.join(now, edges["source"] == now["host"]).groupBy(F.col("target").alias("host"))
                  .agg((F.sum(F.col("share") * F.col("score")) * damping).alias("score")))
-        fresh = (seeds.select("host", F.col("seed").alias("score")).unionByName(given).groupBy("host").agg(F.sum("score").alias("score")).checkpoint())
+        fresh = (seeds.select("host", F.col("seed").alias("score")).unionByName(given).groupBy("host").agg(join("score").alias("score")).checkpoint())
         change = fresh.join(now.withColumnRenamed("score", "old"), "host", "left").agg(F.max(F.col("score") - F.coalesce("old", F.lit(0.0)))).first()[0]
         now = fresh
         if not change or change < tolerance:
-            break
-    return now
+            return now
 
 
 def host_verdicts(judged: DataFrame, links: DataFrame, *, damping: float = 0.85, threshold: float = 0.5) -> DataFrame:
@@ -84,7 +88,7 @@ def host_verdicts(judged: DataFrame, links: DataFrame, *, damping: float = 0.85,
     onward = pairs.join(totals, "source").select("source", "target", (F.col("count") / F.col("all")).alias("share")).checkpoint()
     back = onward.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
     trust = spread(seeds.select("host", F.col("allow").alias("seed")), onward, damping).withColumnRenamed("score", "trust")
-    distrust = spread(seeds.select("host", F.col("block").alias("seed")), back, damping).withColumnRenamed("score", "distrust")
+    distrust = spread(seeds.select("host", F.col("block").alias("seed")), back, damping, F.max).withColumnRenamed("score", "distrust")
     both = trust.join(distrust, "host", "full").fillna(0.0)
     return both.withColumn("blocked", (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= threshold))
 

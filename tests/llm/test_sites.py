@@ -36,6 +36,12 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert got[5].verdict == "allow" and got[6].verdict == "allow" and got[6].distrust == 0
 
 
+def test_hosts_that_link_to_each_other_gain_no_distrust(spark):
+    rows = [(f"http://{a}.net/{'es' if k == 0 else 'page'}/{k}", LINK.format(f"{b}.net")) for a, b in ("xy", "yx") for k in range(13)]
+    got = judge(pages(spark, rows)).collect()
+    assert all(abs(r.distrust - 1 / 13) < 1e-9 for r in got) and {r.verdict for r in got if r.rule is None} == {"allow"}
+
+
 def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
     for n in (1, 30):
         rows = [("http://bad.net/es/", None), ("http://mixed.org/", LINK.format("bad.net") + LINK.format("fine.org") * 3)]
