@@ -118,7 +118,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, recall: float
     The tree is grown on at most `sample` vectors, those with the smallest
     hash of their id; all vectors are indexed.  NULL and zero vectors, vectors
     with NULL or non-finite components and rows with a NULL vec_id take no
-    part, nor do vectors of another length than the first ones of the sample.  A query always
+    part, nor do vectors of another length than most in the sample.  A query always
     visits enough leaves to find `k` others, if there are as many.  Of equal
     vectors only the `k + 1` with the smallest ids can be an answer, so only
     those are compared; all can be queries.  Repeated rows count as one.
@@ -132,7 +132,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, recall: float
     answer = "query_id long, rank int, vec_id long, score double"
     if drawn.empty:
         return spark.createDataFrame([], answer)
-    width = len(drawn[0])
+    width = drawn.map(len).mode().iloc[-1]
     points = _matrix([x for x in drawn if len(x) == width])
     tree = Tree.grow(points)
     tree.calibrate(points, k, recall)

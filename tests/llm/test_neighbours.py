@@ -26,6 +26,14 @@ def test_recall_and_exact_distances(spark):
     assert hits >= 0.9 * len(got)
 
 
+def test_stray_lengths_take_no_part(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=4 if i % 5 else 3).tolist(), 0) for i in range(100)]
+    for part in (rows, rows[:3], rows[::-1]):
+        found = nearest(spark.createDataFrame(part, SCHEMA), F.lit(True), k=2).select("query_id", "vec_id").collect()
+        assert {i for r in found for i in r} == {i for i, *_ in part if i % 5}
+
+
 def test_few_vectors(spark):
     rows = [(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 1.0], 0)]
     found = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
