@@ -55,7 +55,8 @@ def balance(cells: DataFrame, margins: dict[str, DataFrame], *, tolerance: float
     documents that share these values.  `margins` maps a column to a (value,
     target) table with the same column name.  One Newton step adjusts the
     exponents of one margin; with several margins they take turns.  Values
-    without a target, and empty ones, keep their rate.
+    without a target, and empty ones, keep their rate.  Targets that can't all
+    be met, or not within `most_steps`, raise a `ValueError`.
     """
     work_dir(cells.sparkSession)
     now = cells.withColumn("tilt", F.lit(0.0)).checkpoint()
@@ -72,6 +73,8 @@ def balance(cells: DataFrame, margins: dict[str, DataFrame], *, tolerance: float
                    .withColumn("tilt", F.col("tilt") + F.coalesce("step", F.lit(0.0))).drop("_of", "step").checkpoint())
         if off < tolerance:
             break
+    else:
+        raise ValueError(f"targets are still missed by {off:.2g} of all words after {most_steps} steps")
     return now.withColumn("rate", F.least(F.exp("tilt"), F.lit(float(MOST_COPIES)))).drop("tilt")
 
 

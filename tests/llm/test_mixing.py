@@ -40,6 +40,13 @@ def test_targets_and_copies(make):
     assert [r.taken for r in mix(make([(1, None), (2, "")])).collect()] == [0, 0]
 
 
+def test_targets_that_contradict_each_other_are_refused(spark):
+    cells = spark.createDataFrame([("a", "x", 100.0)], "source string, lang string, words double")
+    margins = {c: spark.createDataFrame([(v, t)], f"{c} string, target double") for c, v, t in (("source", "a", 50.0), ("lang", "x", 150.0))}
+    with pytest.raises(ValueError, match="missed"):
+        balance(cells, margins, most_steps=5)
+
+
 def test_two_margins_meet_their_targets(spark):
     cells = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 50.0), ("b", "x", 80.0), ("b", "y", 70.0)], "source string, lang string, words double")
     margins = {"source": spark.createDataFrame([("a", 120.0), ("b", 100.0)], "source string, target double"),
