@@ -31,7 +31,7 @@ class ByteLevel:
     def __init__(self, tokenizer: str):
         self.ids = Ids(tokenizer, 0)
         self.ids.whole.encode_special_tokens = True
-        self.tokens = self.ids.plain.token_byte_values()
+        self.tokens = [*map(self.ids.plain.decode_single_token_bytes, range(self.ids.plain.max_token_value + 1))]
 
     def __call__(self, text: str) -> list[int]:
         if self.ids.RUN.search(text):

@@ -67,5 +67,14 @@ def test_all_documents(spark, make, sides):
     assert token_links(rows.limit(0), load_tokenizer(), load_model()).count() == 0
 
 
+def test_token_bytes_are_those_of_the_text(sides):
+    for text in filter(None, TEXTS):
+        for side, start in zip(sides, (" ", "")):
+            given = b"".join(side.tokens[i] for i in side(start + text))
+            assert given == (" " + text).replace("▁", "▁" if start else " ").encode(), text
+    got = Aligner(*sides)(TEXTS[0])
+    assert got[0] > 5 and got[2] > 5 and len(got[4]) > 5
+
+
 def test_texts_that_are_not_given_back_have_no_tokens(sides):
     assert Aligner(*sides)("under▁score")[:4] == (0, 0, 0, "")
