@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import round_half_up, safe_div
 from churnwise.operators.prefix import ranked
+from churnwise.session import work_dir
 
 THRESHOLD = 0.5
 SWEEP = (0.5, 0.4, 0.3, 0.2, 0.1)
@@ -22,6 +23,8 @@ BUDGETS = (5000, 10000, 25000, 50000, 100000)
 BUDGET_DIVISORS = (50, 20, 10)
 """Budgets relative to the population: N // d users."""
 GAINS_STEP = 1000
+LOSS_RATIOS = (2, 5, 10, 20)
+"""What a missed churner costs, in contacts."""
 
 
 def scored_users(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -73,6 +76,66 @@ def ranking_metrics(curve: DataFrame) -> DataFrame:
         F.when(F.first("n_pos") > 0, F.sum(F.when(F.col("n_pos") > 0, ap_term))).alias("average_precision"))
 
 
+def auc_differences(scored: DataFrame) -> DataFrame:
+    """Difference in ROC AUC of each pair of models, with its 95 % confidence interval.
+
+    Over the users scored by both models, a churner's placement is the share of
+    non-churners scored lower, a non-churner's the share of churners scored
+    higher, ties counting half.  The AUC is the churners' mean placement, and its
+    difference varies as the users' differences in placement do.
+
+    Placements are read from running class counts per distinct score, so no
+    model's users are gathered in one task.
+    """
+    work_dir(scored.sparkSession)
+    side = lambda x: scored.select(F.col("model").alias(f"model_{x}"), "msno", "is_churn", F.col("score").alias(f"score_{x}"))
+    both = side("a").join(side("b").drop("is_churn"), "msno").filter("model_a < model_b").checkpoint()
+    pair = ["model_a", "model_b"]
+    totals = both.groupBy(*pair).agg(F.count_if(F.col("is_churn") == 1).alias("p"), F.count_if(F.col("is_churn") != 1).alias("q"))
+    at_score = (both.select(*pair, "is_churn", F.explode(F.array(*[F.struct(F.lit(x).alias("side"), F.col(f"score_{x}").alias("score")) for x in "ab"])).alias("s"))
+                .groupBy(*pair, "s.side", "s.score").agg(F.count_if(F.col("is_churn") == 1).alias("_p"), F.count_if(F.col("is_churn") != 1).alias("_q")))
+    upto = ranked(at_score, [*pair, "side"], [F.col("score")], sums={"_p_upto": F.col("_p"), "_q_upto": F.col("_q")})
+    placed = upto.join(F.broadcast(totals), pair).select(
+        *pair, "side", "score", F.try_divide(F.col("_q_upto") - F.col("_q") / 2, "q").alias("churner"),
+        F.try_divide(F.col("p") - F.col("_p_upto") + F.col("_p") / 2, "p").alias("other"))
+    users = both
+    for x in "ab":
+        own = placed.filter(F.col("side") == x).select(*pair, F.col("score").alias(f"score_{x}"), F.struct("churner", "other").alias(f"_{x}"))
+        users = users.join(own, [*pair, f"score_{x}"])
+    churner = F.col("is_churn") == 1
+    gap = lambda kind: F.col(f"_a.{kind}") - F.col(f"_b.{kind}")
+    found = users.groupBy(*pair).agg(
+        F.avg(F.when(churner, F.col("_a.churner"))).alias("auc_a"), F.avg(F.when(churner, F.col("_b.churner"))).alias("auc_b"),
+        F.var_samp(F.when(churner, gap("churner"))).alias("_v1"), F.var_samp(F.when(~churner, gap("other"))).alias("_v0"))
+    models = scored.select("model").distinct()
+    pairs = models.select(F.col("model").alias("model_a")).join(models.select(F.col("model").alias("model_b")), F.col("model_a") < F.col("model_b"))
+    error = F.sqrt(F.try_divide("_v1", "p") + F.try_divide("_v0", "q"))
+    return (pairs.join(totals, pair, "left").join(found, pair, "left")
+            .select(*pair, F.coalesce(F.col("p") + F.col("q"), F.lit(0)).alias("n_users"), "auc_a", "auc_b",
+                    (F.col("auc_a") - F.col("auc_b")).alias("difference"), error.alias("std_error"))
+            .withColumn("ci_low", F.col("difference") - 1.96 * F.col("std_error"))
+            .withColumn("ci_high", F.col("difference") + 1.96 * F.col("std_error")))
+
+
+def cheapest_thresholds(curve: DataFrame, loss_ratios: tuple[int, ...] = LOSS_RATIOS) -> DataFrame:
+    """Per model and loss ratio, the score threshold at which outreach costs least.
+
+    Contacting a user costs 1, and a churner who is not contacted costs the
+    loss ratio.  Every distinct score can be the threshold, and so can
+    contacting nobody (NULL); ties go to fewest contacts.
+    """
+    each = curve.select("*", F.explode(F.array(*map(F.lit, loss_ratios))).alias("loss_ratio"), (F.col("tp") + F.col("fp")).alias("contacted"))
+    missed = F.col("loss_ratio") * (F.col("n_pos") - F.col("tp"))
+    option = F.struct((F.col("contacted") + missed).alias("cost"), "contacted", "threshold", F.col("tp").alias("churners_reached"))
+    nobody = F.struct((F.col("loss_ratio") * F.col("n_pos")).alias("cost"), F.lit(0).cast("bigint").alias("contacted"),
+                      F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("churners_reached"))
+    at_half = F.max_by(F.col("contacted") + missed, F.when(F.col("threshold") >= THRESHOLD, -F.col("threshold")))
+    best = each.groupBy("model", "loss_ratio").agg(F.min(option).alias("o"), F.first(nobody).alias("n"), at_half.alias("half"))
+    return best.withColumn("o", F.least("o", "n")).select(
+        "model", "loss_ratio", "o.threshold", "o.contacted", "o.churners_reached", "o.cost",
+        F.coalesce("half", "n.cost").alias("cost_at_half"))
+
+
 def roc_curve(curve: DataFrame) -> DataFrame:
     pts = curve.select(
         "model", "point", "threshold", "tp", "fp",

@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 from churnwise.functions import parse_ymd, round_half_up
 from churnwise.operators.prefix import exact_quantiles
 
+DATE_COLUMNS = {"member_profiles": ["registration_init_time"], "payment_events": ["transaction_date", "membership_expire_date"],
+                "listening_logs": ["date"]}
+"""Columns that hold dates as `yyyyMMdd` text, per table."""
+
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType)
 
 
@@ -75,6 +79,26 @@ def describe_columns(tables: dict[str, DataFrame]) -> DataFrame:
                       "p25", "p50", "p75", "max")
 
 
+def describe_date_columns(tables: dict[str, DataFrame], columns: dict[str, list[str]] = DATE_COLUMNS) -> DataFrame:
+    """Count, mean, earliest, exact quartiles and latest of the valid dates in text columns.
+
+    A mean or quartile can fall within a day; it is a point in time, to the second.
+    """
+    keys = ["table_name", "column_name"]
+    entries = lambda names: F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), parse_ymd(c).alias("day")) for c in names]))
+    long = _union([tables[t].select(F.lit(t).alias("table_name"), entries(names)) for t, names in columns.items()]).filter("day IS NOT NULL")
+    days = long.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("n")).withColumn("at", F.datediff("day", F.lit("1970-01-01").cast("date")))
+    stats = days.groupBy(*keys).agg(F.sum("n").alias("count"), (F.sum(F.col("at") * F.col("n")) / F.sum("n")).alias("mean"),
+                                    F.min("day").alias("min"), F.max("day").alias("max"))
+    q = exact_quantiles(long.withColumn("at", F.datediff("day", F.lit("1970-01-01").cast("date"))), keys, "at",
+                        {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
+    spark = next(iter(tables.values())).sparkSession
+    every = spark.createDataFrame([(t, c) for t, names in columns.items() for c in names], "table_name string, column_name string")
+    moment = lambda c: (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.round(F.col(c) * 86400).cast("decimal(18,6)"))).alias(c)
+    return every.join(stats, keys, "left").join(q, keys, "left").select(
+        *keys, F.coalesce("count", F.lit(0)).alias("count"), moment("mean"), "min", moment("p25"), moment("p50"), moment("p75"), "max")
+
+
 def describe_text_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Count, distinct values, most frequent value (ties: smallest) and its frequency per text column."""
     keys = ["table_name", "column_name"]

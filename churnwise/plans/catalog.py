@@ -32,6 +32,7 @@ KEYS: dict[str, list[str]] = {
     "log_engagement_v2": ["msno"],
     "head_tail_windows": ["msno"],
     "tail_head_ratios": ["msno"],
+    "log_features_with_nulls": ["msno"],
     "stratified_split": ["msno"],
     "calibration_sample": ["msno"],
     "stratified_subsample": ["msno"],
@@ -44,12 +45,14 @@ KEYS: dict[str, list[str]] = {
     "build_features_v2": ["msno"],
     "binary_metrics": ["model"],
     "roc_auc": ["model"],
+    "model_auc_difference": ["model_a", "model_b"],
     "average_precision": ["model"],
     "roc_curve": ["model", "point"],
     "pr_curve": ["model", "point"],
     "confusion_matrix": ["model"],
     "classification_report": ["model", "row_name"],
     "threshold_sweep": ["model", "threshold"],
+    "contact_threshold_by_cost": ["model", "loss_ratio"],
     "recall_precision_at_k": ["model", "k"],
     "gains_curve": ["model", "k"],
     "at_k_pivot": ["metric", "k"],
@@ -61,6 +64,7 @@ KEYS: dict[str, list[str]] = {
     "risk_ranking_export": ["model", "msno"],
     "null_profile": ["table_name", "column_name"],
     "describe_columns": ["table_name", "column_name"],
+    "describe_date_columns": ["table_name", "column_name"],
     "describe_text_columns": ["table_name", "column_name"],
     "distinct_counts": ["table_name", "column_name"],
     "value_counts": ["table_name", "column_name", "value"],

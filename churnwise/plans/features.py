@@ -43,8 +43,10 @@ EXTRA_LOG_FEATURES = (
 INTERACTION_FEATURES = ("low_usage_no_autorenew", "high_usage_autorenew", "recent_activity_recent_txn", "low_usage_no_recent_txn")
 """Four 0/1 interaction flags, in order."""
 
-FEATURES_V2 = (BASE_FEATURES + TXN_FEATURES + tuple(f for f in L.LOG_FEATURES_V1 if f != "completion_rate")
-               + EXTRA_LOG_FEATURES + INTERACTION_FEATURES)
+LOG_FEATURES_V2 = tuple(f for f in L.LOG_FEATURES_V1 if f != "completion_rate") + EXTRA_LOG_FEATURES
+"""The 25 log features of the second table, in order."""
+
+FEATURES_V2 = BASE_FEATURES + TXN_FEATURES + LOG_FEATURES_V2 + INTERACTION_FEATURES
 """The 44 features of the second table: v1 without `completion_rate`, plus 19."""
 
 FEATURE_SETS = {"base9": BASE_FEATURES, "txn15": BASE_FEATURES + TXN_FEATURES, "v1_26": FEATURES_V1, "v2_44": FEATURES_V2}
@@ -190,6 +192,16 @@ def reference_values(labels: DataFrame, payments: DataFrame, logs: DataFrame, cu
     return usage_median(labels, logs).crossJoin(P.missing_gap(stats, cutoff))
 
 
+def log_features_with_nulls(labels: DataFrame, logs: DataFrame) -> DataFrame:
+    """The log features of the 44-feature table per labelled user, NULL where nothing is known.
+
+    In the feature tables silent users hold 0 everywhere, as if they had
+    listened on the last day; here they can be told apart.
+    """
+    joined = labels.select("msno").join(L.user_log_features(logs), "msno", "left")
+    return joined.select("msno", *[F.col(f).cast("double").alias(f) for f in LOG_FEATURES_V2])
+
+
 def interaction_flags(labels: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     pay = P.cohort_payment_table(labels, payments, cutoff).select("msno", "auto_renew_last", "has_recent_txn")
     log_features = materialize(L.user_log_features(logs, ()).select("msno", "total_secs_sum", "has_recent_activity"))

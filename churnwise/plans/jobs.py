@@ -149,6 +149,11 @@ def usage_calibration_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.usage_median(t.labels, t.logs)
 
 
+def log_features_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return FT.log_features_with_nulls(t.labels, t.logs)
+
+
 def interaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return FT.interaction_flags(t.labels, t.payments, t.logs)
@@ -215,6 +220,16 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.ranking_metrics(E.score_curve(_scored(spark, data_dir))).select("model", "average_precision")
 
 
+def model_auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model's ROC AUC is really better than another's."""
+    return E.auc_differences(_scored(spark, data_dir))
+
+
+def contact_threshold_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest score threshold per model, by how much a missed churner costs."""
+    return E.cheapest_thresholds(E.score_curve(_scored(spark, data_dir)))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.roc_curve(E.score_curve(_scored(spark, data_dir)))
 
@@ -315,6 +330,10 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.describe_columns(_profiled(spark, data_dir))
 
 
+def describe_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.describe_date_columns(_profiled(spark, data_dir))
+
+
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.describe_text_columns(_profiled(spark, data_dir))
 

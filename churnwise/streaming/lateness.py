@@ -3,9 +3,10 @@
 A row is undated when its date is not a valid `yyyyMMdd` day, and late
 when it arrived (`loaded_at`) at or after midnight starting the third day
 after its date.  The rule is per row, so the result does not depend on how
-rows are grouped into micro-batches.  Each micro-batch writes its
-quarantined rows and its on-time (day, user) partial sums under its batch
-id; replays rewrite the same folders, and readers only use committed ids.
+rows are grouped into micro-batches.
+
+Two queries read the same files: one keeps totals per day and user, the other
+appends late and undated rows to the quarantine through Spark's file sink.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnwise.functions import parse_ymd
-from churnwise.sources.schemas import SCHEMAS
-from churnwise.streaming import state
+from churnwise.streaming import totals
 
 LATE_AFTER_DAYS = 3
+DAY_SCHEMA = "log_date date, msno string, on_time_rows bigint, on_time_secs double, late_rows bigint"
 
 
 def classify(rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -28,46 +29,31 @@ def classify(rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFra
     return rows.select("*", d.alias("log_date"), reason.alias("reason"))
 
 
-def route_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    c = classify(batch)
-    c.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-    on_time = c.filter(F.col("reason").isNull()).groupBy("log_date", "msno").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("total_secs").alias("secs"))
-    on_time.write.mode("overwrite").parquet(f"{out_dir}/on_time/batch_id={batch_id}")
-    state.commit(spark, out_dir, batch_id)
+def user_days(rows: DataFrame) -> DataFrame:
+    """On-time rows and seconds, and late rows, per valid day and user."""
+    c = classify(rows).filter("log_date IS NOT NULL")
+    on_time = F.col("reason").isNull()
+    return c.groupBy("log_date", "msno").agg(
+        F.count_if(on_time).alias("on_time_rows"), F.coalesce(F.sum(F.when(on_time, F.col("total_secs"))), F.lit(0.0)).alias("on_time_secs"),
+        F.count_if(~on_time).alias("late_rows"))
 
 
 def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
-          available_now: bool = True) -> StreamingQuery:
-    src = (spark.readStream.schema(SCHEMAS["listening_logs"]).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(landing_dir))
-    w = src.writeStream.foreachBatch(lambda df, bid: route_batch(spark, df, bid, out_dir)).option("checkpointLocation", checkpoint_dir)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
-def _committed(spark: SparkSession, out_dir: str, part: str, schema: str) -> DataFrame:
-    ids = state.committed_ids(spark, out_dir)
-    df = state.read_or_none(spark, f"{out_dir}/{part}")
-    if ids is None or df is None:
-        return spark.createDataFrame([], schema)
-    return df.join(F.broadcast(ids), "batch_id", "left_semi")
+          available_now: bool = True) -> list[StreamingQuery]:
+    """Start both queries over `landing_dir`."""
+    logs = totals.arriving_logs(spark, landing_dir, files_per_trigger)
+    aside = classify(logs).filter("reason IS NOT NULL").writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
+    return [totals.run(totals.write_changes(user_days(logs), f"{out_dir}/days"), f"{checkpoint_dir}/days", available_now),
+            totals.run(aside, f"{checkpoint_dir}/quarantine", available_now)]
 
 
 def daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per valid day: on-time rows, users and seconds, and late rows."""
-    on_time = _committed(spark, out_dir, "on_time", "batch_id long, log_date date, msno string, rows bigint, secs double")
-    q = _committed(spark, out_dir, "quarantine", "batch_id long, log_date date, reason string")
-    late = q.filter(F.col("reason") == "late").groupBy("log_date").agg(F.count(F.lit(1)).alias("late_rows"))
-    good = on_time.groupBy("log_date").agg(F.sum("rows").alias("on_time_rows"), F.count_distinct("msno").alias("on_time_users"),
-                                           F.sum("secs").alias("on_time_secs"))
-    j = good.join(late, "log_date", "full")
-    return j.select("log_date", F.coalesce("on_time_rows", F.lit(0)).cast("bigint").alias("on_time_rows"),
-                    F.coalesce("on_time_users", F.lit(0)).cast("bigint").alias("on_time_users"),
-                    F.coalesce("on_time_secs", F.lit(0.0)).alias("on_time_secs"),
-                    F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))
+    return totals.latest(spark, f"{out_dir}/days", ["log_date", "msno"], DAY_SCHEMA).groupBy("log_date").agg(
+        F.sum("on_time_rows").alias("on_time_rows"), F.count_if(F.col("on_time_rows") > 0).alias("on_time_users"),
+        F.sum("on_time_secs").alias("on_time_secs"), F.sum("late_rows").alias("late_rows"))
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["listening_logs"].fields)
-    return _committed(spark, out_dir, "quarantine", f"batch_id long, {schema}, log_date date, reason string")
+    """Late and undated rows with their reason."""
+    return spark.read.parquet(f"{out_dir}/quarantine")

@@ -1,20 +1,4 @@
-"""Per-user listening totals kept up to date as log files arrive.
-
-The stream reads new log files in arrival order.  The user table keyed by
-`msno` is kept log-structured, so a micro-batch costs time in proportion to
-its own rows, not to the table:
-
-- each batch writes its per-user deltas (rows, sums, latest day and arrival)
-  and its distinct (user, day) pairs under its batch id, then commits the id;
-- every `compact_every` batches the snapshot is rebuilt: the previous
-  snapshot upserted with the committed deltas since, and the (user, day) set
-  extended, which keeps `active_days` exact across batches;
-- reading the table merges the latest snapshot with the deltas committed
-  after it, so it is always current.
-
-Batch folders are overwritten by a replay of the same batch id and readers
-only trust committed ids, so a restart never counts a row twice or loses one.
-"""
+"""Per-user listening totals kept up to date as log files arrive."""
 
 from __future__ import annotations
 
@@ -22,113 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnwise.functions import c, parse_ymd
-from churnwise.sources.schemas import SCHEMAS
-from churnwise.streaming import state
+from churnwise.functions import parse_ymd
+from churnwise.streaming import totals
 
 USER_SCHEMA = ("msno string, rows bigint, total_secs_sum double, num_100_sum bigint, num_unq_sum bigint, "
                "active_days bigint, last_date date, last_loaded_at timestamp_ntz")
-DELTA_SCHEMA = ("batch_id long, msno string, d_rows bigint, d_secs double, d_n100 bigint, d_unq bigint, "
-                "d_last date, d_loaded timestamp_ntz")
-DAY_SCHEMA = "msno string, log_date date"
-COMPACT_EVERY = 10
-
-
-def _batch_delta(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = batch.select("msno", parse_ymd("date").alias("log_date"), "total_secs", "num_100", "num_unq", "loaded_at")
-    delta = rows.groupBy("msno").agg(
-        F.count(F.lit(1)).alias("d_rows"),
-        F.sum("total_secs").alias("d_secs"),
-        F.sum("num_100").alias("d_n100"),
-        F.sum("num_unq").alias("d_unq"),
-        F.max("log_date").alias("d_last"),
-        F.max("loaded_at").alias("d_loaded"))
-    days = rows.filter(F.col("log_date").isNotNull()).select("msno", "log_date").distinct()
-    return delta, days
-
-
-def _snapshot_root(state_dir: str) -> str:
-    return f"{state_dir}/snapshots"
 
 
-def _read_state(spark: SparkSession, state_dir: str, upto: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """A snapshot (users, days) and the committed deltas and day pairs after it.
+def user_totals(logs: DataFrame) -> DataFrame:
+    """Totals per user, for a stream or a table.
 
-    With `upto`, the state as of batch `upto`: the latest snapshot strictly
-    before it and the deltas up to and including it, so a compaction that
-    runs again builds the same snapshot.
+    A user's state is one row with the set of their listening days, at most
+    one entry per calendar day.  Rows are combined before they are shuffled,
+    so an account with very many rows costs one row per task.
     """
-    snap = state.last_committed(spark, _snapshot_root(state_dir), before=upto)
-    if snap is None:
-        users, days = spark.createDataFrame([], USER_SCHEMA), spark.createDataFrame([], DAY_SCHEMA)
-        after = -1
-    else:
-        base = f"{_snapshot_root(state_dir)}/v={snap}"
-        users = spark.read.schema(USER_SCHEMA).parquet(f"{base}/users")
-        days = spark.read.schema(DAY_SCHEMA).parquet(f"{base}/days")
-        after = snap
-    ids = state.committed_ids(spark, state_dir)
-    deltas = state.read_or_none(spark, f"{state_dir}/deltas", DELTA_SCHEMA)
-    new_days = state.read_or_none(spark, f"{state_dir}/days", f"batch_id long, {DAY_SCHEMA}")
-    if ids is None or deltas is None or new_days is None:
-        return users, days, spark.createDataFrame([], DELTA_SCHEMA), spark.createDataFrame([], f"batch_id long, {DAY_SCHEMA}")
-    live = ids.filter(F.col("batch_id") > after)
-    if upto is not None:
-        live = live.filter(F.col("batch_id") <= upto)
-    live = F.broadcast(live)
-    return users, days, deltas.join(live, "batch_id", "left_semi"), new_days.join(live, "batch_id", "left_semi")
-
-
-def _merge(users: DataFrame, days: DataFrame, deltas: DataFrame, new_days: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert deltas into the user table; extend the (user, day) set."""
-    d = deltas.groupBy("msno").agg(
-        F.sum("d_rows").alias("d_rows"), F.sum("d_secs").alias("d_secs"), F.sum("d_n100").alias("d_n100"),
-        F.sum("d_unq").alias("d_unq"), F.max("d_last").alias("d_last"), F.max("d_loaded").alias("d_loaded"))
-    fresh = new_days.select("msno", "log_date").distinct().join(days, ["msno", "log_date"], "left_anti")
-    day_counts = fresh.groupBy("msno").agg(F.count(F.lit(1)).alias("d_days"))
-    merged = (users.join(d, "msno", "full").join(day_counts, "msno", "left")
-              .select("msno",
-                      (c("rows") + c("d_rows")).cast("bigint").alias("rows"),
-                      (F.coalesce("total_secs_sum", F.lit(0.0)) + F.coalesce("d_secs", F.lit(0.0))).alias("total_secs_sum"),
-                      (c("num_100_sum") + c("d_n100")).cast("bigint").alias("num_100_sum"),
-                      (c("num_unq_sum") + c("d_unq")).cast("bigint").alias("num_unq_sum"),
-                      (c("active_days") + c("d_days")).cast("bigint").alias("active_days"),
-                      F.greatest("last_date", "d_last").alias("last_date"),
-                      F.greatest("last_loaded_at", "d_loaded").alias("last_loaded_at")))
-    return merged, days.unionByName(fresh)
-
-
-def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, compact_every: int = COMPACT_EVERY) -> None:
-    """Record one micro-batch; rebuild the snapshot every `compact_every` batches."""
-    delta, days = _batch_delta(batch)
-    delta.write.mode("overwrite").parquet(f"{state_dir}/deltas/batch_id={batch_id}")
-    days.write.mode("overwrite").parquet(f"{state_dir}/days/batch_id={batch_id}")
-    state.commit(spark, state_dir, batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        compact(spark, state_dir, batch_id)
-
-
-def compact(spark: SparkSession, state_dir: str, batch_id: int) -> None:
-    """Write the snapshot as of committed batch `batch_id` and commit it."""
-    users, days = _merge(*_read_state(spark, state_dir, upto=batch_id))
-    base = f"{_snapshot_root(state_dir)}/v={batch_id}"
-    users.write.mode("overwrite").parquet(f"{base}/users")
-    days.write.mode("overwrite").parquet(f"{base}/days")
-    state.commit(spark, _snapshot_root(state_dir), batch_id)
+    day, total = parse_ymd("date"), lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return logs.groupBy("msno").agg(
+        F.count(F.lit(1)).alias("rows"), total("total_secs").cast("double").alias("total_secs_sum"), total("num_100").alias("num_100_sum"),
+        total("num_unq").alias("num_unq_sum"), F.size(F.collect_set(day)).cast("bigint").alias("active_days"),
+        F.max(day).alias("last_date"), F.max("loaded_at").alias("last_loaded_at"))
 
 
-def start(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
-          available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Start the stream over `landing_dir`; with `available_now` it stops once caught up."""
-    src = (spark.readStream.schema(SCHEMAS["listening_logs"]).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(landing_dir))
-    w = (src.writeStream.foreachBatch(lambda df, bid: fold_batch(spark, df, bid, state_dir, compact_every))
-         .option("checkpointLocation", checkpoint_dir))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+def start(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
+          available_now: bool = True) -> StreamingQuery:
+    """Start the stream over `landing_dir`."""
+    logs = totals.arriving_logs(spark, landing_dir, files_per_trigger)
+    return totals.run(totals.write_changes(user_totals(logs), table_dir), checkpoint_dir, available_now)
 
 
-def current_users(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The user table as of the last committed batch: snapshot upserted with later deltas."""
-    users, _ = _merge(*_read_state(spark, state_dir))
-    return users
+def current_users(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The user table as of the last batch."""
+    return totals.latest(spark, table_dir, ["msno"], USER_SCHEMA)
