@@ -6,12 +6,18 @@ ends.  Most groups hold one token of either side: such stretches are compared
 as array slices at the present index shift, in steps that double, and jumped
 over whole.  Only where the arrays differ are tokens walked one by one, up to
 the next common end; that changes the shift.
+
+Neither tokenizer has tokens that go on past a single space.  So a text is
+aligned in parts that begin with one, and parts that come again are looked up.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
+import re
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -34,13 +40,14 @@ class ByteLevel:
         self.tokens = [*map(self.ids.plain.decode_single_token_bytes, range(self.ids.plain.max_token_value + 1))]
 
     def __call__(self, text: str) -> list[int]:
-        if self.ids.RUN.search(text):
-            return self.ids.whole.encode(text, add_special_tokens=False).ids
-        return self.ids.plain.encode_ordinary(text)
+        """Ids of a space and the text."""
+        if self.ids.RUN.search(" " + text):
+            return self.ids.whole.encode(" " + text, add_special_tokens=False).ids
+        return self.ids.plain.encode_ordinary(" " + text)
 
 
 class PieceLevel:
-    """Ids and token bytes of a sentencepiece model, given as the file's bytes.  It puts a space before each text."""
+    """Ids and token bytes of a sentencepiece model, given as the file's bytes."""
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
@@ -49,6 +56,7 @@ class PieceLevel:
                        for i, name in enumerate(names)]
 
     def __call__(self, text: str) -> list[int]:
+        """Ids of a space, which the model adds, and the text."""
         return self.model.encode(text)
 
 
@@ -64,75 +72,87 @@ def stretch(a: list[int], b: list[int], i: int, j: int) -> int:
     return n
 
 
-class Alignment(NamedTuple):
-    """Per group, the tokens of either side up to its end; and all links (token of a, token of b) in groups of more than two."""
-
-    cuts_a: list[int]
-    cuts_b: list[int]
-    links: list[tuple[int, int]]
+def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Align two arrays of rising end offsets with the same last one.
 
-
-def align(a: list[int], b: list[int]) -> Alignment:
-    """Groups of two arrays of rising end offsets with the same last offset."""
-    out = Alignment([], [], [])
+    Returns the groups, as the numbers of tokens of `a` and `b` up to the end of
+    each, and the links, as pairs of tokens whose bytes overlap.
+    """
+    groups, links = [], []
     i = j = 0
     while i < len(a):
         n = stretch(a, b, i, j)
-        out.cuts_a.extend(range(i + 1, i + n + 1))
-        out.cuts_b.extend(range(j + 1, j + n + 1))
+        links += zip(range(i, i + n), range(j, j + n))
+        groups += zip(range(i + 1, i + n + 1), range(j + 1, j + n + 1))
         i, j = i + n, j + n
         if i == len(a):
             break
         while a[i] != b[j]:
-            out.links.append((i, j))
+            links.append((i, j))
             if a[i] < b[j]:
                 i += 1
             else:
                 j += 1
-        out.links.append((i, j))
+        links.append((i, j))
         i, j = i + 1, j + 1
-        out.cuts_a.append(i)
-        out.cuts_b.append(j)
-    return out
-
-
-class Aligner:
-    """Aligned tokens of single texts under two tokenizers."""
-
-    def __init__(self, a, b):
-        self.a, self.b = a, b
-        self.len_a, self.len_b = (np.array([*map(len, t.tokens)]) for t in (a, b))
-        # Decimal ids with what follows them: a comma, a bar after a group's last `a`, a semicolon after its last `b`.
-        self.names = [f"{i}{after}" for i in range(max(len(a.tokens), len(b.tokens))) for after in ",|;"]
+        groups.append((i, j))
+    return groups, links
+
+
+class Part(NamedTuple):
+    """An aligned part of a text."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    written: str  # its groups, like `a1,a2|b1;a3|b2,b3;`
+    pairs: bytes  # linked ids, as 64-bit numbers a << 32 | b
+
+
+class Aligner(dict):
+    """Aligned tokens of texts under two tokenizers.  As a dictionary, it keeps up to `most` parts for when they come again."""
+
+    BREAK = re.compile(r"(?<=\S) (?=\S)")
+
+    def __init__(self, a: ByteLevel, b: PieceLevel, most: int = 400_000):
+        super().__init__()
+        self.a, self.b, self.most = a, b, most
+
+    def __missing__(self, text: str) -> Part | None:
+        """The alignment of a part; None if a tokenizer doesn't give back its bytes."""
+        if len(self) >= self.most:
+            self.clear()
+        self[text] = part = self._aligned(text)
+        return part
+
+    def _aligned(self, text: str) -> Part | None:
+        whole, ids, ends = (" " + text).encode(), [], []
+        for side in (self.a, self.b):
+            ids.append(side(text))
+            tokens = [side.tokens[i] for i in ids[-1]]
+            if b"".join(tokens) != whole:
+                return None
+            ends.append([*itertools.accumulate(map(len, tokens))])
+        (a, b), (groups, links) = ids, align(*ends)
+        written, i, j = "", 0, 0
+        for k, m in groups:
+            written += f"{a[i]}|{b[j]};" if k - i == m - j == 1 else f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))};"
+            i, j = k, m
+        return Part(len(a), len(b), len(groups), written, array("q", [a[i] << 32 | b[j] for i, j in links]).tobytes())
 
     def __call__(self, text: str | None) -> tuple:
-        """(n_a, n_b, n_groups, groups_sha256, pairs, times): `pairs` are the distinct linked ids, as a << 32 | b."""
+        """(n_a, n_b, n_groups, groups_sha256, pairs, times): the distinct linked ids, and how often each is linked."""
         none = (0, 0, 0, "", [], [])
         if not text:
             return none
-        ids_a, ids_b = self.a(" " + text), self.b(text)
-        whole = (" " + text).encode()
-        if any(b"".join(map(t.tokens.__getitem__, ids)) != whole for t, ids in ((self.a, ids_a), (self.b, ids_b))):
+        single = not self.a.ids.RUN.search(f" {text} ")
+        parts = [*map(self.__getitem__, text.split(" ") if single else self.BREAK.split(text))]
+        if None in parts:
             return none
-        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
-        found = align(self.len_a[ids_a].cumsum().tolist(), self.len_b[ids_b].cumsum().tolist())
-        cuts_a, cuts_b = np.array(found.cuts_a), np.array(found.cuts_b)
-        of_a, of_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
-        single = (of_a == 1) & (of_b == 1)
-        at = np.array(found.links, dtype="int64").reshape(-1, 2)
-        links = np.concatenate([ids_a[cuts_a[single] - 1] << 32 | ids_b[cuts_b[single] - 1], ids_a[at[:, 0]] << 32 | ids_b[at[:, 1]]])
-        pairs, times = np.unique(links, return_counts=True)
-        return (len(ids_a), len(ids_b), len(cuts_a), self._digest(ids_a, ids_b, cuts_a, cuts_b, of_a, of_b),
-                pairs, times.astype("int32"))
-
-    def _digest(self, ids_a, ids_b, cuts_a, cuts_b, of_a, of_b) -> str:
-        """SHA-256 of the groups written as `a1,a2|b1;a3|b2,b3`."""
-        order = np.empty(len(ids_a) + len(ids_b), dtype="int64")
-        last_a, last_b = np.zeros(len(ids_a), dtype="int64"), np.zeros(len(ids_b), dtype="int64")
-        last_a[cuts_a - 1], last_b[cuts_b - 1] = 1, 2
-        order[np.arange(len(ids_a)) + np.repeat(cuts_b - of_b, of_a)] = 3 * ids_a + last_a
-        order[np.arange(len(ids_b)) + np.repeat(cuts_a, of_b)] = 3 * ids_b + last_b
-        return hashlib.sha256("".join(map(self.names.__getitem__, order.tolist()))[:-1].encode()).hexdigest()
+        n_a, n_b, n_groups, written, pairs = zip(*parts)
+        pairs, times = np.unique(np.frombuffer(b"".join(pairs), "int64"), return_counts=True)
+        digest = hashlib.sha256("".join(written)[:-1].encode()).hexdigest()
+        return sum(n_a), sum(n_b), sum(n_groups), digest, pairs, times.astype("int32")
 
 
 def token_links(docs: DataFrame, tokenizer: str, model: bytes, *, most_broadcast: int = 2_000_000) -> DataFrame:

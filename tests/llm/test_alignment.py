@@ -15,12 +15,17 @@ TEXTS = ["The quick brown fox, unbelievably, jumps.", "Zażółć gęślą jaź
          "under▁score", " leading", "x", None, "", "\U0001f600\U0001f601 ok", "def f(x):\n    return x+1\n" * 30]
 
 
+def whole_ids(a, b, text):
+    """Ids of the whole text at once, by the tokenizers' own functions."""
+    return a.ids.whole.encode(" " + text, add_special_tokens=False).ids, b.model.encode(text)
+
+
 def plain(a, b, text):
     """Ids, groups and links by their definitions."""
     if not text:
         return None
     whole = (" " + text).encode()
-    ids_a, ids_b = a(" " + text), b(text)
+    ids_a, ids_b = whole_ids(a, b, text)
     spans = []
     for side, ids in ((a, ids_a), (b, ids_b)):
         tokens = [side.tokens[i] for i in ids]
@@ -45,9 +50,11 @@ def test_groups_end_at_common_offsets():
     for n in (1, 2, 7, 100, 700):
         for share in (0.1, 0.5, 0.9, 1):
             a, b = ([*sorted({x for x in range(1, n) if rng.random() < share}), n] for _ in "ab")
-            found = align(a, b)
+            groups, links = align(a, b)
             common = sorted({*a} & {*b})
-            assert [a[i - 1] for i in found.cuts_a] == common == [b[j - 1] for j in found.cuts_b]
+            assert [(a[i - 1], b[j - 1]) for i, j in groups] == [(x, x) for x in common]
+            spans = [[*zip([0, *side], side)] for side in (a, b)]
+            assert links == [(i, j) for i, (lo, hi) in enumerate(spans[0]) for j, (low, high) in enumerate(spans[1]) if lo < high and low < hi]
 
 
 def test_all_documents(spark, make, sides):
@@ -67,13 +74,18 @@ def test_all_documents(spark, make, sides):
     assert token_links(rows.limit(0), load_tokenizer(), load_model()).count() == 0
 
 
-def test_token_bytes_are_those_of_the_text(sides):
-    for text in filter(None, TEXTS):
-        for side, start in zip(sides, (" ", "")):
-            given = b"".join(side.tokens[i] for i in side(start + text))
-            assert given == (" " + text).replace("▁", "▁" if start else " ").encode(), text
-    got = Aligner(*sides)(TEXTS[0])
-    assert got[0] > 5 and got[2] > 5 and len(got[4]) > 5
+def test_parts_add_up_to_the_whole_text(sides):
+    rng = random.Random(6)
+    made = ["".join(rng.choices(["a", "Zo", "'s", " ", " ", "  ", "\n", "\t", ".", "12", "é", "▁", "你", "\u00a0", "\x1f", "<s>"], k=rng.randint(1, 25)))
+            for _ in range(3000)]
+    aligner, seen = Aligner(*sides, most=50), 0
+    for text in filter(None, TEXTS + made):
+        expected = plain(*sides, text)
+        got = aligner(text)
+        assert got[:4] == (expected[:4] if expected else (0, 0, 0, "")), repr(text)
+        assert sum(got[5]) == (len(expected[4]) if expected else 0)
+        seen += got[0]
+    assert seen > 10_000
 
 
 def test_texts_that_are_not_given_back_have_no_tokens(sides):
