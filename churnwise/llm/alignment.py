@@ -13,6 +13,7 @@ aligned in parts that begin with one, and parts that come again are looked up.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import os
@@ -114,7 +115,7 @@ class Aligner(dict):
 
     BREAK = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, a: ByteLevel, b: PieceLevel, most: int = 400_000):
+    def __init__(self, a: ByteLevel, b: PieceLevel, most: int = 600_000):
         super().__init__()
         self.a, self.b, self.most = a, b, most
 
@@ -155,6 +156,12 @@ class Aligner(dict):
         return sum(n_a), sum(n_b), sum(n_groups), digest, pairs, times.astype("int32")
 
 
+@functools.lru_cache(maxsize=1)
+def aligner(tokenizer: str, model: bytes) -> Aligner:
+    """The aligner of two tokenizer files; a Python worker keeps it from task to task."""
+    return Aligner(ByteLevel(tokenizer), PieceLevel(model))
+
+
 def token_links(docs: DataFrame, tokenizer: str, model: bytes, *, most_broadcast: int = 2_000_000) -> DataFrame:
     """Align both tokenizers over every document and weigh its links by the whole corpus.
 
@@ -176,14 +183,10 @@ def token_links(docs: DataFrame, tokenizer: str, model: bytes, *, most_broadcast
     spark = docs.sparkSession
     work_dir(spark)
     shared = spark.sparkContext.broadcast((tokenizer, model))  # of fixed size
-    ready: list[Aligner] = []
 
     @F.pandas_udf("n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<int>")
     def aligned(texts: pd.Series) -> pd.DataFrame:
-        if not ready:
-            ready.append(Aligner(ByteLevel(shared.value[0]), PieceLevel(shared.value[1])))
-        return pd.DataFrame([ready[0](text) for text in texts],
-                            columns=["n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
+        return pd.DataFrame([*map(aligner(*shared.value), texts)], columns=["n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
 
     rows = docs.select("doc_id", aligned("text").alias("t")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "t.*").checkpoint()
