@@ -62,8 +62,14 @@ class PieceLevel:
 
 
 def stretch(a: list[int], b: list[int], i: int, j: int) -> int:
-    """How many tokens from `i` and `j` on end at the same offsets."""
-    n, step = 0, 1
+    """How many tokens from `i` and `j` on end at the same offsets: a few one by one, then in blocks that double."""
+    n, step = 0, 4
+    for x, y in zip(a[i:i + step], b[j:j + step]):
+        if x != y:
+            return n
+        n += 1
+    if n < step:
+        return n
     while (part := a[i + n:i + n + step]) and part == b[j + n:j + n + step]:
         n += len(part)
         step *= 2
@@ -82,12 +88,12 @@ def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[tuple
     groups, links = [], []
     i = j = 0
     while i < len(a):
-        n = stretch(a, b, i, j)
-        links += zip(range(i, i + n), range(j, j + n))
-        groups += zip(range(i + 1, i + n + 1), range(j + 1, j + n + 1))
-        i, j = i + n, j + n
-        if i == len(a):
-            break
+        if n := stretch(a, b, i, j):
+            links += zip(range(i, i + n), range(j, j + n))
+            groups += zip(range(i + 1, i + n + 1), range(j + 1, j + n + 1))
+            i, j = i + n, j + n
+            if i == len(a):
+                break
         while a[i] != b[j]:
             links.append((i, j))
             if a[i] < b[j]:
@@ -127,14 +133,14 @@ class Aligner(dict):
         return part
 
     def _aligned(self, text: str) -> Part | None:
-        whole, ids, ends = (" " + text).encode(), [], []
-        for side in (self.a, self.b):
-            ids.append(side(text))
-            tokens = [side.tokens[i] for i in ids[-1]]
-            if b"".join(tokens) != whole:
-                return None
-            ends.append([*itertools.accumulate(map(len, tokens))])
-        (a, b), (groups, links) = ids, align(*ends)
+        whole, a, b = (" " + text).encode(), self.a(text), self.b(text)
+        tokens_a, tokens_b = [*map(self.a.tokens.__getitem__, a)], [*map(self.b.tokens.__getitem__, b)]
+        if not b"".join(tokens_a) == whole == b"".join(tokens_b):
+            return None
+        if tokens_a == tokens_b:  # most parts are one stretch
+            written = "".join([f"{x}|{y};" for x, y in zip(a, b)])
+            return Part(len(a), len(b), len(a), written, array("q", [x << 32 | y for x, y in zip(a, b)]).tobytes())
+        groups, links = align(*([*itertools.accumulate(map(len, tokens))] for tokens in (tokens_a, tokens_b)))
         written, i, j = "", 0, 0
         for k, m in groups:
             written += f"{a[i]}|{b[j]};" if k - i == m - j == 1 else f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))};"
