@@ -13,10 +13,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from os.path import commonprefix
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,22 +32,30 @@ UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 #: Elements whose content is not markup; it ends at their end tag.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "canvas"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object", "canvas"}
 #: Elements that never have content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements of formulas; like svg, they may be closed in their own tag.
+MATH = {"math", "annotation", "annotation-xml", "maction", "menclose", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mroot",
+        "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover",
+        "semantics"}
 #: Elements within a line; all others begin and end a block.
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-          "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-          "time", "tt", "u", "var", "wbr"}
+INLINE = MATH | {
+    "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
+    "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
+    "time", "tt", "u", "var", "wbr"}
 #: A start tag in a group ends an open element of the same group; it does not reach beyond the groups' containers.
 IMPLIED_END = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
 CONTAINERS = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body"}
 #: Elements beside the article, and the words in class, id or role that name such elements.
-BESIDE = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "head"}
+BESIDE = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "head", "annotation", "annotation-xml"}
 BESIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
                 "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disclaimer", "discussion",
                 "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "popup",
                 "promo", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe"}
+#: Of these, the words that also name parts of an article; inside one they only make a part doubtful.
+ARTICLE_WORDS = {"alert", "banner", "dialog", "disclaimer", "discussion", "menu", "navigation", "notice", "notification", "related",
+                 "search", "social"}
 #: Words that may stand beside them in a name, as in "site-footer".
 PLACE_WORDS = {"area", "bar", "bottom", "box", "container", "global", "left", "links", "list", "main", "page", "primary", "right",
                "secondary", "section", "site", "top", "widget", "wrapper"}
@@ -56,14 +63,62 @@ PLACE_WORDS = {"area", "bar", "bottom", "box", "container", "global", "left", "l
 HEADER = {"header", "masthead"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: A form around one of these is the frame of a whole page, not a form to fill in.
+PAGE_PARTS = ARTICLE | {"nav", "footer"}
 
 
-@dataclass
-class Block:
-    path: tuple[str, ...]
+class Block(NamedTuple):
+    path: int
     text: str
     linked: int
-    doubt: int = 0  # length of the path to an element of the article that is named like one beside it
+    form: int
+
+
+class Paths:
+    """The tag paths of a page, as a tree: paths share their beginnings, however deep a page is nested.
+
+    A path is a number; 0 is the empty path, and a path's number is above that
+    of its parent.  `doubt` is the outermost part of the path that is named
+    like an element beside the article, or 0.
+    """
+
+    def __init__(self) -> None:
+        self.parent, self.tag, self.doubt = [0], [""], [0]
+        self.known: dict[tuple[int, str, bool], int] = {}
+
+    def below(self, parent: int, tag: str, name: str, doubtful: bool) -> int:
+        new = len(self.parent)
+        path = self.known.setdefault((parent, name, doubtful), new)
+        if path == new:
+            self.parent.append(parent)
+            self.tag.append(tag)
+            self.doubt.append(self.doubt[parent] or new * doubtful)
+        return path
+
+    def sums(self, values: dict[int, int]) -> list[int]:
+        """Per path, the values of it and all paths below it."""
+        out = [values.get(path, 0) for path in range(len(self.parent))]
+        for path in range(len(out) - 1, 0, -1):
+            out[self.parent[path]] += out[path]
+        return out
+
+    def within(self, top: int) -> list[bool]:
+        """Per path, whether it is `top` or below it."""
+        out = [top == 0]
+        for path in range(1, len(self.parent)):
+            out.append(path == top or out[self.parent[path]])
+        return out
+
+
+class Element(NamedTuple):
+    """An open element, with what holds for all text in it."""
+
+    tag: str
+    path: int
+    beside: bool = False
+    in_article: bool = False
+    form: int = 0
+    container: int = -1  # place of the innermost open container
 
 
 def named(tokens: list[str], words: set[str]) -> bool:
@@ -72,32 +127,56 @@ def named(tokens: list[str], words: set[str]) -> bool:
     return any(x & words and x <= words | BESIDE_WORDS | PLACE_WORDS for x in parts)
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, without those in elements beside the article."""
+def enter(tag: str, attributes: str, around: Element, paths: Paths) -> Element:
+    """The element that a start tag opens inside `around`; its form and container are those around it."""
+    values = [(name.lower(), "".join(v).lower()) for name, *v in ATTRIBUTE.findall(attributes)]
+    names = [(name, x) for name, v in values if name in ("class", "id", "role") for x in v.split()]
+    tokens = [x for _, x in names]
+    beside = around.beside or tag in BESIDE
+    beside |= any(name == "hidden" or name == "style" and bool(UNSHOWN.search(v)) for name, v in values)
+    doubtful = tag not in ARTICLE | {"html", "body"} and named(tokens, BESIDE_WORDS)
+    if not around.in_article:
+        beside |= doubtful or tag not in {"html", "body"} and (tag in HEADER or named(tokens, HEADER))
+    elif tag not in INLINE | HEADINGS:
+        # sections often take their id from their heading, so there it says nothing of their purpose
+        telling = [x for name, x in names if name != "id" or tag != "section"]
+        beside |= named(telling, BESIDE_WORDS - ARTICLE_WORDS)
+    path = around.path
+    if tag not in INLINE:
+        words = {w for x in tokens for w in re.findall(r"[a-z]+", x)}
+        path = paths.below(path, tag, ".".join([tag, *sorted(words)]), doubtful)
+    return around._replace(tag=tag, path=path, beside=beside, in_article=around.in_article or tag in ARTICLE)
+
+
+def blocks(page: str) -> tuple[list[Block], Paths]:
+    """The page's text blocks in order, without those in elements beside the article, and their paths."""
     out: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, its name in paths, whether it is beside the article, whether it may be
+    paths = Paths()
+    stack = [Element("", 0)]
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack elements of a tag are
+    outer = [0]  # per form, the one around it
+    frames = {0}  # forms around a whole page
     parts: list[str] = []
     linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            open_now = [(name, doubt) for tag, name, _, doubt in stack if tag not in INLINE]
-            doubt = next((k for k, (_, doubt) in enumerate(open_now, 1) if doubt), 0)
-            out.append(Block(tuple(name for name, _ in open_now), text, linked, doubt))
+            out.append(Block(stack[-1].path, text, linked, stack[-1].form))
         parts.clear()
         linked = 0
 
-    def close(depth: int) -> None:
-        if any(tag not in INLINE for tag, *_ in stack[depth:]):
+    def close(place: int) -> None:
+        if any(stack[k].tag not in INLINE for k in range(place, len(stack))):
             flush()
-        del stack[depth:]
+        while len(stack) > place:
+            places[stack.pop().tag].pop()
 
     def say(text: str) -> None:
         nonlocal linked
-        if text and not (stack and stack[-1][2]):
+        if text and not stack[-1].beside:
             parts.append(text := html.unescape(text))
-            linked += len(text.strip()) * any(tag == "a" for tag, *_ in stack)
+            linked += len(text.strip()) * bool(places["a"])
 
     while found := MARKUP.search(page, at):
         say(page[at:found.start()])
@@ -106,9 +185,10 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if found["end"]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            if places[tag]:
+                close(places[tag][-1])
+        elif found["rest"].endswith("/") and (tag == "svg" or tag in MATH):
+            continue
         elif tag in RAW:
             end = re.compile(rf"</{tag}[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -119,40 +199,46 @@ def blocks(page: str) -> list[Block]:
                 flush()
         else:
             group = next((g for g in IMPLIED_END if tag in g), {"p"} if tag not in INLINE else set())
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] in group:
-                    close(k)
-                    break
-                if stack[k][0] in CONTAINERS:
-                    break
+            ended = max((places[t][-1] for t in group if places[t]), default=-1)
+            if ended > stack[-1].container:
+                close(ended)
             if tag not in INLINE:
                 flush()
-            values = [(name.lower(), "".join(v).lower()) for name, *v in ATTRIBUTE.findall(found["rest"])]
-            tokens = [x for name, v in values if name in ("class", "id", "role") for x in v.split()]
-            words = {w for x in tokens for w in re.findall(r"[a-z]+", x)}
-            inside = any(t in ARTICLE for t, *_ in stack)
-            beside = (stack[-1][2] if stack else False) or tag in BESIDE
-            beside |= any(name == "hidden" or name == "style" and bool(UNSHOWN.search(v)) for name, v in values)
-            doubt = tag not in ARTICLE | {"html", "body"} and named(tokens, BESIDE_WORDS)
-            beside |= not inside and (doubt or tag not in {"html", "body"} and (tag in HEADER or named(tokens, HEADER)))
-            stack.append((tag, ".".join([tag, *sorted(words)]), beside, doubt))
+            new = enter(tag, found["rest"], stack[-1], paths)
+            if tag == "form":
+                outer.append(new.form)
+                new = new._replace(form=len(outer) - 1)
+            elif tag in PAGE_PARTS:
+                frames.add(new.form)
+            if tag in CONTAINERS:
+                new = new._replace(container=len(stack))
+            places[tag].append(len(stack))
+            stack.append(new)
     say(page[at:])
     flush()
-    return out
+    prose: dict[int, int] = defaultdict(int)
+    for b in out:
+        prose[b.form] += len(b.text) * (len(PUNCTUATION.findall(b.text)) > 1)
+    weight = sum(len(b.text) for b in out)
+    frames |= {form for form, n in prose.items() if 2 * n > weight}
+    shown = [True]
+    for form in range(1, len(outer)):
+        shown.append(form in frames and shown[outer[form]])
+    return [b for b in out if shown[b.form]], paths
 
 
-def content_paths(found: list[Block], share: float = 0.25) -> set[tuple[str, ...]]:
+def content_paths(found: list[Block], paths: Paths, share: float = 0.25) -> set[int]:
     """Paths whose fused ratio is at least `share` of the text's mean ratio."""
-    per: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
+    per: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
     for b in found:
         for k, x in enumerate((max(0, len(b.text) - 2 * b.linked), len(PUNCTUATION.findall(b.text)), 1)):
             per[b.path][k] += x
     length = [per[b.path][0] / per[b.path][2] for b in found]
     marks = [per[b.path][1] / per[b.path][2] for b in found]
     smooth = lambda x: [(a + 2 * b + c) / 4 for a, b, c in zip([x[0], *x], x, [*x[1:], x[-1]])]
-    fused: dict[tuple[str, ...], float] = {}
+    fused: dict[int, float] = {}
     for b, chars, n in zip(found, smooth(length), smooth(marks)):
-        fused[b.path] = max(fused.get(b.path, 0.0), chars * (1 + n) / (2 if b.doubt else 1))
+        fused[b.path] = max(fused.get(b.path, 0.0), chars * (1 + n) / (2 if paths.doubt[b.path] else 1))
     weight = sum(len(b.text) for b in found)
     mean = sum(fused[b.path] * len(b.text) for b in found) / weight
     return {path for path, x in fused.items() if x >= share * mean}
@@ -160,29 +246,33 @@ def content_paths(found: list[Block], share: float = 0.25) -> set[tuple[str, ...
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; empty if the page has no text."""
-    found = blocks(page or "")
+    found, paths = blocks(page or "")
     if not found:
         return ""
-    chosen = content_paths(found)
-    mass: Counter = Counter()
+    chosen = content_paths(found, paths)
+    own: dict[int, int] = defaultdict(int)
     for b in found:
-        if b.path in chosen:
-            for depth in range(max(1, len(b.path))):  # an element holds what lies below it, but not its own block alone
-                mass[b.path[:depth]] += len(b.text)
-    most = mass[()]
-    around = max((p for p, n in mass.items() if 2 * n > most), key=len)
-    marked = [k for k, name in enumerate(around) if name.split(".")[0] in ARTICLE]
-    around = around[:marked[0] + 1] if marked else around
-    common = commonprefix([p[:-1] for p in chosen])
+        own[b.path] += len(b.text) * (b.path in chosen)
+    mass = paths.sums(own)
+    # the innermost element with over half of the text, not counting one that is a block itself
+    around = max(p for p, n in enumerate(mass) if p == 0 or 2 * (n - own.get(p, 0)) > mass[0])
+    marked = around
+    while marked and paths.tag[marked] not in ARTICLE:
+        marked = paths.parent[marked]
+    in_around = paths.within(marked or around)
+    parents: dict[int, int] = defaultdict(int)
+    for p in chosen:
+        parents[paths.parent[p]] += 1
+    in_common = paths.within(max(p for p, n in enumerate(paths.sums(parents)) if n == len(chosen)))
     places = [k for k, b in enumerate(found) if b.path in chosen]
-    sure = {p[:b.doubt] for b in found if b.doubt for p in [b.path] if p in chosen}
+    sure = {0} | {paths.doubt[p] for p in chosen}
     kept: list[str] = []
     follows = False  # whether the next block is kept
     for k, b in reversed([*enumerate(found)]):
-        between = places[0] < k < places[-1] and b.path[:len(common)] == common and 2 * b.linked <= len(b.text)
-        heads = follows and bool(b.path) and b.path[-1].split(".")[0] in HEADINGS
-        belongs = not b.doubt or b.path[:b.doubt] in sure
-        follows = b.path in chosen or belongs and (b.path[:len(around)] == around or between) or heads
+        between = places[0] < k < places[-1] and in_common[b.path] and 2 * b.linked <= len(b.text)
+        heads = follows and paths.tag[b.path] in HEADINGS
+        belongs = paths.doubt[b.path] in sure
+        follows = b.path in chosen or belongs and (in_around[b.path] or between) or heads
         if follows:
             kept.append(b.text)
     return "\n".join(reversed(kept))

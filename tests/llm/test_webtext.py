@@ -1,3 +1,8 @@
+import time
+from html.parser import HTMLParser
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnwise.llm.webtext import extract, main_text
@@ -34,6 +39,70 @@ def test_names_inside_an_article_do_not_remove_its_text():
     assert main_text(f"<article>{''.join(parts)}{share}{unseen}</article>") == "\n".join(expected)
 
 
+PROSE = "The mill stood by the river, and it was old."
+
+
+def test_comments_and_side_columns_inside_an_article_go():
+    other = "I liked this mill, really, and the river too. More of this, please!"
+    beside = [f'<div class="sidebar"><p>{other}</p></div>', f'<section class="comments"><p>{other}</p><p>{other}</p></section>',
+              f'<div id="comments"><ol><li class="comment"><p>{other}</p></ol></div>', f'<div class="newsletter-box"><p>{other}</p></div>']
+    code = '<pre><span class="comment"># grind</span> mill()</pre>'
+    section = f'<section id="comments"><h2 id="comments">Comments</h2><p>{PROSE}</p></section>'
+    for tag in ("article", "main"):
+        page = f"<body><{tag}><h1>Mills</h1>{beside[0]}<p>{PROSE}</p>{code}{section}{''.join(beside)}</{tag}></body>"
+        assert main_text(page) == f"Mills\n{PROSE}\n# grind mill()\nComments\n{PROSE}"
+
+
+def test_forms():
+    inner = '<form><p>Search: <input name=q></p><button>Go</button></form>'
+    text = f"<h1>Mills</h1><p>{PROSE}</p><p>{PROSE}</p>"
+    expected = f"Mills\n{PROSE}\n{PROSE}"
+    assert main_text(f"<body><form id=page><nav><a href=/>Home</a></nav>{inner}<div>{text}</div></form></body>") == expected
+    assert main_text(f"<body><form id=page><div>{text}</div></form></body>") == expected
+    assert main_text(f"<body><article>{text}{inner}</article></body>") == expected
+    assert main_text(f"<body>{inner}</body>") == ""
+
+
+def test_drawings_and_formulas():
+    assert main_text(f"<p>{PROSE} <svg class=\"icon\"/>{PROSE}</p><p>{PROSE}</p>") == f"{PROSE} {PROSE}\n{PROSE}"
+    assert main_text(f"<p>{PROSE} <svg><text>Icon</text></svg>{PROSE}</p>") == f"{PROSE} {PROSE}"
+    formula = "<math><semantics><mrow><mi>a</mi><mspace/><mo>=</mo><mn>2</mn></mrow><annotation>a = 2</annotation></semantics></math>"
+    assert main_text(f"<p>{PROSE} Here {formula} holds.</p>") == f"{PROSE} Here a=2 holds."
+
+
+def test_unclosed_tags_take_linear_time():
+    for tag in ("font", "div", "a", "center", "td", "li", "b", "form"):
+        start = time.process_time()
+        main_text(f"<{tag}>A mill, and a river. " * 20_000)
+        assert time.process_time() - start < 4, tag
+
+
+class Paragraphs(HTMLParser):
+    """A plain parser: the text of every p element."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.found = []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "p":
+            self.found.append("")
+
+    def handle_data(self, data):
+        self.found[-1] += data
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["mill", "<b>old</b>", "&amp;", "&lt;p&gt;", "r&eacute;al", "\n", "river,", "<i class='x'>by", "</i>", "1&nbsp;km."]),
+                         min_size=1), min_size=1))
+def test_simple_pages_agree_with_a_plain_parser(paragraphs):
+    page = "".join(f"<p>{' '.join(words)}</p>" for words in paragraphs)
+    texts = [" ".join(x.split()) for x in Paragraphs(page).found]
+    assert main_text(f"<body><article>{page}</article></body>") == "\n".join(filter(None, texts))
+
+
 def test_cut_off_and_odd_pages():
     assert main_text("<article><p>One &amp; two.</p><p>Three <b>fo") == "One & two.\nThree fo"
     assert main_text("<article><p>One.</p><p cla") == "One."
