@@ -15,6 +15,10 @@ from churnwise.session import work_dir
 
 log = logging.getLogger("churnwise")
 
+#: Keeps text and times as they are: doubled quotes, white space at the ends, microseconds.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 OUTPUT_DIR_CONF = "spark.churnwise.output.dir"
 
 
@@ -38,13 +42,13 @@ def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_FORMAT).csv(path)
     elif fmt == "json":
         writer.json(path)
     else:
         writer.format(fmt).save(path)
     reader = df.sparkSession.read
-    written = reader.option("header", True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+    written = reader.options(header=True, escape='"', multiLine=True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
     rows = written.count()
     log.info("wrote %d rows to %s", rows, name or path)
     return rows

@@ -6,6 +6,9 @@ declared schema (for CSV the header is checked against it), fail when the
 table is missing, and reject a NULL `msno` in the scan itself: the check is
 a column expression, so it costs no extra pass and column pruning and
 filter pushdown still reach the reader.
+
+CSV text is read exactly: quotes are doubled inside quoted text, which may
+hold line breaks; an empty field is NULL and a quoted empty one is empty text.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnwise.sources.schemas import KEYED_BY_USER, SCHEMAS
 
@@ -31,14 +35,34 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def has_long_records(spark: SparkSession, path: str) -> bool:
+    """Whether a record of a CSV file or folder spans several lines.
+
+    Only then does a line hold an odd number of quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Headed CSV of a declared schema; a differing header or a malformed value fails the read.
+
+    Large files are split over tasks, unless some text holds a line break:
+    then each file is read by one task, since only its beginning tells which
+    line breaks end a record.
+    """
+    # an empty field must differ from quoted empty text, so NULL is spelled in a way that no text is
+    return (spark.read.schema(schema).options(header=True, enforceSchema=False, mode="FAILFAST", escape='"', nullValue="\0")
+            .option("multiLine", has_long_records(spark, path)).csv(path))
+
+
 def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as stored, found through Spark's file systems: local, remote or the cluster's default."""
-    reader = spark.read.schema(SCHEMAS[name])
+    schema = SCHEMAS[name]
     parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
-    delivered = reader.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
-    for load, path in ((reader.parquet, parquet), (delivered.csv, csv)):
+    for load in (lambda: spark.read.schema(schema).parquet(parquet), lambda: read_csv(spark, csv, schema)):
         try:
-            return load(path)
+            return load()
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
