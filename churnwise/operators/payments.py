@@ -76,9 +76,24 @@ def user_payment_stats(payments: DataFrame, cutoff: str = CUTOFF, by_date: bool
     default) or the latest payment date with `txn_seq` breaking ties.  Each
     last value is chosen on its own among rows where that column is set.
     """
+    return _payment_stats(payments_to_cutoff(payments, cutoff), ["msno"], by_date)
+
+
+def payment_stats_at(payments: DataFrame, cutoffs: tuple[str, ...]) -> DataFrame:
+    """The rows of `user_payment_stats` at several cutoffs, told apart by `cutoff`, from one scan of payments.
+
+    A payment is counted at each cutoff that it precedes, combined map-side,
+    so the shuffle carries one row per task, user and cutoff.
+    """
+    at = [F.lit(x).cast("date") for x in cutoffs]
+    kept = payments_to_cutoff(payments, max(cutoffs))
+    known = F.filter(F.array(*at), lambda x: x >= F.col("transaction_date"))
+    return _payment_stats(kept.withColumn("cutoff", F.explode(known)), ["cutoff", "msno"])
+
+
+def _payment_stats(kept: DataFrame, keys: list[str], by_date: bool = False) -> DataFrame:
     order = F.struct("transaction_date", "txn_seq") if by_date else F.col("txn_seq")
-    kept = payments_to_cutoff(payments, cutoff)
-    agg = kept.groupBy("msno").agg(
+    agg = kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.min("transaction_date").alias("txn_first_date"),
         F.max("transaction_date").alias("txn_last_date"),

@@ -69,7 +69,7 @@ def ranked(df: DataFrame, groups: list[str], order: list[Column], *, rank_col: s
     return out
 
 
-def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: dict[str, float], count: str | None = None) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
     For q, the position is q × (n − 1) from 0 over the group's sorted
@@ -83,11 +83,13 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: dic
     of rows is a single row, and low-cardinality columns shrink to a few
     rows per group.  A running count over the distinct values in order
     gives each value the 0-based positions [cum − count, cum) it covers.
+    Where `count` names a column, a row stands for so many equal ones.
     """
     keys = list(groups) or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
-    dist = (base.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
-            .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")))
+    rows = F.col(count) if count else F.lit(1)
+    dist = (base.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"), rows.alias("_c"))
+            .groupBy(*keys, "_x").agg(F.sum("_c").alias("_c")))
     r = ranked(dist, keys, [F.col("_x")], rank_col="_dr", sums={"_cum": F.col("_c")})
     counts = r.groupBy(*keys).agg(F.sum("_c").cast("bigint").alias("n"))
     qs = F.explode(F.array(*[F.struct(F.lit(k).alias("q_name"), F.lit(float(q)).alias("q")) for k, q in quantiles.items()]))

@@ -43,6 +43,7 @@ KEYS: dict[str, list[str]] = {
     "build_log_feature_table": ["msno"],
     "build_features_v1": ["msno"],
     "build_features_v2": ["msno"],
+    "feature_drift": ["feature", "statistic"],
     "binary_metrics": ["model"],
     "roc_auc": ["model"],
     "model_auc_difference": ["model_a", "model_b"],

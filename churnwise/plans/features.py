@@ -83,9 +83,11 @@ def baseline_table(labels: DataFrame, members: DataFrame, payments: DataFrame, c
     Only `txn_count`, `cancel_count` and `has_cancelled` are filled (with 0)
     for users without kept payments; `has_txn_history` marks the others.
     """
-    mem = clean_members(labels, members, cutoff)
-    stats = P.user_payment_stats(payments, cutoff).withColumn("_has", F.lit(1))
-    j = mem.join(stats, "msno", "left")
+    return _with_payment_stats(clean_members(labels, members, cutoff), P.user_payment_stats(payments, cutoff))
+
+
+def _with_payment_stats(users: DataFrame, stats: DataFrame) -> DataFrame:
+    j = users.join(stats.withColumn("_has", F.lit(1)), "msno", "left")
     return j.select(
         "msno", "is_churn", "city", "bd", "gender", "registered_via", "days_since_registration",
         F.coalesce("txn_count", F.lit(0)).cast("bigint").alias("txn_count"),
@@ -186,6 +188,21 @@ def features_v2(labels: DataFrame, members: DataFrame, payments: DataFrame, logs
     return _feature_matrix(with_interaction_flags(users, median), FEATURES_V2)
 
 
+def features_v2_at(labels: DataFrame, members: DataFrame, payments: DataFrame, logs: DataFrame,
+                   cutoffs: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The 44-feature table at several payment cutoffs; payments and logs are each aggregated once."""
+    log_features = materialize(L.user_log_features(logs))
+    median = usage_median(labels, logs, log_stats=log_features)
+    stats = materialize(P.payment_stats_at(payments, cutoffs))
+    tables = {}
+    for cutoff in cutoffs:
+        paid = stats.filter(F.col("cutoff") == F.lit(cutoff).cast("date")).drop("cutoff")
+        base = materialize(_with_payment_stats(clean_members(labels, members, cutoff), paid))
+        users = P.with_txn_derived(P.with_txn_recency(base, cutoff)).join(log_features, "msno", "left")
+        tables[cutoff] = _feature_matrix(with_interaction_flags(users, median), FEATURES_V2)
+    return tables
+
+
 def reference_values(labels: DataFrame, payments: DataFrame, logs: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """One row with the labelled users' `usage_median` and `missing_gap`."""
     stats = labels.select("msno").join(P.user_payment_stats(payments, cutoff).select("msno", "txn_last_date"), "msno")

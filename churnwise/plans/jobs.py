@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise import CUTOFF
 from churnwise.operators import approx as A
+from churnwise.operators import drift as D
 from churnwise.operators import evaluation as E
 from churnwise.operators import logs as L
 from churnwise.operators import members as M
@@ -196,6 +198,18 @@ def build_features_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, FT.features_v2(t.labels, t.members, t.payments, t.logs), "features_v2")
 
 
+EARLIER_CUTOFF = "2017-01-31"
+"""The payment cutoff one month before the default one."""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each feature's mean and quantiles between two payment cutoffs, to watch before retraining."""
+    t = _tables(spark, data_dir)
+    _checked(t)
+    tables = FT.features_v2_at(t.labels, t.members, t.payments, t.logs, (EARLIER_CUTOFF, CUTOFF))
+    return D.feature_drift(tables[EARLIER_CUTOFF], tables[CUTOFF], FT.FEATURES_V2, FT.LOG_FEATURES_V2)
+
+
 # Scores: evaluation and ranking ----------------------------------------------------------
 
 
