@@ -205,7 +205,9 @@ def search(counts: DataFrame, capacity: int, *, islands: int = 6, epochs: int =
 
     now = spark.createDataFrame([(i, None, 0, None) for i in range(islands)], schema)
     for number in range(epochs):
-        now = now.groupBy("island").applyInPandas(epoch(number), schema).checkpoint()
+        # ranges of a few distinct values hold one island each, and a fixed number of them is not merged into one task
+        spread = now.repartitionByRange(islands, "island")
+        now = spread.groupBy("island").applyInPandas(epoch(number), schema).checkpoint()
         elite = now.filter("place = 0").withColumn("island", (F.col("island") + 1) % islands).withColumn("place", F.lit(-1))
         best, now = now, now.unionByName(elite)
     best = best.orderBy("sequences", "island", "place").limit(1)

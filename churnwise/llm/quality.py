@@ -1,21 +1,23 @@
 """Document quality from pairwise preferences (Bradley-Terry).
 
-The model scores a text by a weighted sum of style features.  It never sees a
-label as such: it learns from pairs "this document is preferred to that one",
-by logistic loss on the difference of their features.  The threshold is a
-quantile of the training scores, the one that best parts the labelled classes.
+The model scores a text by a weighted sum of features: its style, its words,
+and how its words begin and end.  It never sees a label as such: it learns
+from pairs "this document is preferred to that one", by logistic loss on the
+difference of their features.  The threshold is a quantile of the training
+scores, the one that best parts the labelled classes.
 """
 
 from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator
+import zlib
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ from churnwise.llm.common import read
 #: ASCII characters that prose uses sparingly.
 SYMBOLS = b"#$%&*+/<=>@[\\]^_`{|}~!"
 
-FEATURES = ("capitals", "symbols", "marked words", "repeats", "distinct words", "digits", "repeated lines", "long words")
+STYLE = ("capitals", "symbols", "marked words", "repeats", "distinct words", "digits", "repeated lines", "long words")
+
+#: Words fall into so many buckets by their hash, their beginnings and ends into as many others.
+BUCKETS = 256
 
 #: Distinct words are counted in stretches of so many words, since long texts repeat more words than short ones.
 STRETCH = 200
@@ -34,10 +39,10 @@ AT_THRESHOLD = 0.3
 
 
 def style(text: str | None) -> list[float]:
-    """The features of one text, each a share between 0 and 1; all 0 without words."""
+    """The style of one text, each feature a share between 0 and 1; all 0 without words."""
     words = (text or "").split()
     if not words:
-        return [0.0] * len(FEATURES)
+        return [0.0] * len(STYLE)
     n, raw, lines = len(words), text.encode(), text.split("\n")
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     return [
@@ -52,13 +57,31 @@ def style(text: str | None) -> list[float]:
     ]
 
 
+def buckets(word: str) -> tuple[int, int, int]:
+    """Where a word, its beginning and its end are counted."""
+    first, last = (BUCKETS + zlib.crc32(part.encode()) % BUCKETS for part in ("<" + word[:3], word[-3:] + ">"))
+    return zlib.crc32(word.encode()) % BUCKETS, first, last
+
+
+known_buckets = lru_cache(1 << 16)(buckets)
+
+
+def wording(text: str | None) -> np.ndarray:
+    """Square roots of the counts in each bucket, scaled so that long and short texts weigh the same."""
+    counts = [0] * (2 * BUCKETS)
+    for word, n in Counter((text or "").lower().split()).items():
+        for k in (known_buckets if len(word) < 50 else buckets)(word):
+            counts[k] += n
+    roots = np.sqrt(np.array(counts, "float32")).reshape(2, BUCKETS)
+    return (roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1)).ravel()
+
+
 def features(docs: DataFrame, text: str = "text") -> Column:
-    """Column expression with the style features of `text`."""
+    """Column expression with the features of `text`: its style and its wording."""
 
-    @F.pandas_udf("array<double>")
-    def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([style(x) for x in texts], dtype="object")
+    @F.pandas_udf("array<float>")
+    def column(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.concatenate([np.array(style(x), "float32"), wording(x)]) for x in texts], dtype="object")
 
     return column(docs[text])
 
@@ -72,7 +95,13 @@ class Ranker:
 
     def strength(self, x: Column) -> Column:
         """Log-odds of being preferred to a text without any of the features."""
-        return sum((F.get(x, F.lit(i)) * w for i, w in enumerate(self.weights)), F.lit(0.0))
+        weights = np.array(self.weights)
+
+        @F.pandas_udf("double")
+        def column(rows: pd.Series) -> pd.Series:
+            return pd.Series([float(np.dot(row, weights)) for row in rows], dtype="float64")
+
+        return column(x)
 
     def score(self, x: Column) -> Column:
         """From 0 to 1, `AT_THRESHOLD` at the threshold."""
@@ -80,33 +109,60 @@ class Ranker:
         return 1 / (1 + F.exp(-(self.strength(x) + shift)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, *, most: int = 20_000, opponents: int = 8) -> Ranker:
+def fit(docs: DataFrame, labels: DataFrame, *, most: int = 20_000, opponents: int = 4) -> Ranker:
     """Learn from documents labelled 1 (good) or 0 (poor).
 
     Uses at most `most` labelled documents, those with the smallest hash of
-    their id.  Each poor document meets `opponents` good ones and each good
-    one `opponents` poor ones, chosen by position in hash order.  Labels other
-    than 0 and 1, and labels of unknown documents, are ignored.  If only one
-    class is labelled there is nothing to compare, and every document passes.
+    their id; only their features reach the driver, 2 KB each.  Each poor
+    document meets `opponents` good ones and each good one `opponents` poor
+    ones, chosen by position in hash order.  Labels other than 0 and 1, and
+    labels of unknown documents, are ignored.  If only one class is labelled
+    there is nothing to compare, and every document passes.
     """
     chosen = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "quality").limit(most))
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `most` rows of two numbers
-    rows = known.select("doc_id", "quality", features(known).alias("x")).collect()  # at most `most` short rows
-    sides = {q: sorted((r["x"] for r in rows if r["quality"] == q)) for q in (0, 1)}
-    if not all(sides.values()):
-        return Ranker((0.0,) * len(FEATURES), 0.0)
-    order = {q: sorted(((hash((i, 7)), x) for i, x in enumerate(side))) for q, side in sides.items()}
-    good, poor = ([x for _, x in order[q]] for q in (1, 0))
+    rows = known.select("quality", F.xxhash64("doc_id", "text").alias("place"), features(known).alias("x")).toArrow()
+    quality, place = (rows[name].to_numpy() for name in ("quality", "place"))
+    width = len(STYLE) + 2 * BUCKETS
+    x = np.concatenate([np.zeros(0, "float32"), *(part.flatten().to_numpy() for part in rows["x"].chunks)]).reshape(-1, width)
+    order = np.argsort(place, kind="stable")
+    good, poor = (x[order[quality[order] == q]] for q in (1, 0))
+    if not len(good) or not len(poor):
+        return Ranker((0.0,) * width, 0.0)
     meets = {(i, (i * opponents + k) % len(poor)) for i in range(len(good)) for k in range(opponents)}
     meets |= {((j * opponents + k) % len(good), j) for j in range(len(poor)) for k in range(opponents)}
-    pairs = [([a - b for a, b in zip(good[i], poor[j])], float(sign)) for i, j in sorted(meets) for sign in [(i + j) % 2]]
-    spark = docs.sparkSession
-    table = spark.createDataFrame([(x if won else [-v for v in x], won) for x, won in pairs], "x array<double>, won double")
-    model = LogisticRegression(featuresCol="v", labelCol="won", fitIntercept=False, regParam=1e-3, standardization=False)
-    weights = tuple(float(w) for w in model.fit(table.select("won", array_to_vector("x").alias("v"))).coefficients)
-    strength = lambda x: sum(map(operator.mul, weights, x))
-    return Ranker(weights, best_quantile([*map(strength, good)], [*map(strength, poor)]))
+    weights = preferences(good, poor, np.array(sorted(meets)))
+    return Ranker(tuple(weights.tolist()), best_quantile((good @ weights).tolist(), (poor @ weights).tolist()))
+
+
+def preferences(good: np.ndarray, poor: np.ndarray, pairs: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Weights under which the first of each pair (row of `good`, row of `poor`) is most likely preferred.
+
+    Minimises the mean logistic loss on feature differences plus `ridge` / 2
+    times the squared weights, by Newton steps over blocks of pairs.
+    """
+
+    def loss(w: np.ndarray) -> float:
+        lead = (good @ w)[pairs[:, 0]] - (poor @ w)[pairs[:, 1]]
+        return float(np.logaddexp(0, -lead).mean() + ridge / 2 * w @ w)
+
+    w = np.zeros(good.shape[1])
+    for _ in range(50):
+        slope, bend = ridge * w, ridge * np.eye(len(w))
+        for start in range(0, len(pairs), 8192):
+            i, j = pairs[start:start + 8192].T
+            ahead = good[i] - poor[j]
+            upset = np.exp(-np.logaddexp(0, ahead @ w))  # the chance that the other one is preferred
+            slope -= upset @ ahead / len(pairs)
+            bend += (ahead.T * (upset * (1 - upset)).astype("float32")) @ ahead / len(pairs)
+        step, now = np.linalg.solve(bend, slope), loss(w)
+        while loss(w - step) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
+        if np.abs(step).max() < 1e-5:
+            break
+    return w
 
 
 def best_quantile(good: list[float], poor: list[float]) -> float:
