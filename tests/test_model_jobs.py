@@ -1,5 +1,6 @@
 """Model jobs follow their input tables."""
 
+import math
 import os
 import shutil
 
@@ -50,3 +51,12 @@ def test_repeated_and_missing_keys_are_refused(spark, folder, sf0001):
     for job in (jobs.build_features_v1, training.train_logistic):
         with pytest.raises(NullKeyError):
             job(spark, str(folder))
+
+
+def test_training_partitions_follow_the_users(spark, folder, monkeypatch):
+    users = spark.read.parquet(str(folder / "churn_labels.parquet")).count()
+    for per_partition, expected in ((users, 4), (10, math.ceil(users / 10))):
+        monkeypatch.setattr(training, "USERS_PER_PARTITION", per_partition)
+        lab = training.ModelLab(spark, str(folder))
+        assert lab.frame("base9").rdd.getNumPartitions() == expected > 3
+        lab.close()
