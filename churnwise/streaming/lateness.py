@@ -43,8 +43,8 @@ def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: s
     """Start both queries over `landing_dir`."""
     logs = totals.arriving_logs(spark, landing_dir, files_per_trigger)
     aside = classify(logs).filter("reason IS NOT NULL").writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
-    return [totals.run(totals.write_changes(user_days(logs), f"{out_dir}/days"), f"{checkpoint_dir}/days", available_now),
-            totals.run(aside, f"{checkpoint_dir}/quarantine", available_now)]
+    return [totals.run(spark, totals.write_changes(user_days(logs), f"{out_dir}/days"), f"{checkpoint_dir}/days", available_now),
+            totals.run(spark, aside, f"{checkpoint_dir}/quarantine", available_now)]
 
 
 def daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:

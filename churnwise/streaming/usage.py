@@ -28,10 +28,10 @@ def user_totals(logs: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
-          available_now: bool = True) -> StreamingQuery:
+          available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start the stream over `landing_dir`."""
     logs = totals.arriving_logs(spark, landing_dir, files_per_trigger)
-    return totals.run(totals.write_changes(user_totals(logs), table_dir), checkpoint_dir, available_now)
+    return totals.run(spark, totals.write_changes(user_totals(logs), table_dir), checkpoint_dir, available_now, state_partitions)
 
 
 def current_users(spark: SparkSession, table_dir: str) -> DataFrame:

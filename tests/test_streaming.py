@@ -57,6 +57,20 @@ def test_user_totals_over_restarts(spark, arrivals, tmp_path):
     assert {r.msno: tuple(r)[1:] for r in usage.current_users(spark, table).collect()} == expected
 
 
+def test_state_partitions_are_bounded_whatever_the_session_says(spark, arrivals, tmp_path):
+    arrivals[0](1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    try:
+        streams = [usage.start(spark, f"{tmp_path}/landing/*", f"{tmp_path}/users", f"{tmp_path}/users-checkpoint")]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "90"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for stream, expected in zip(streams, (64,)):
+        stream.awaitTermination()
+        assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == expected
+
+
 def test_a_batch_that_runs_again_changes_nothing(spark, arrivals, tmp_path):
     land, _ = arrivals
     land(4)
