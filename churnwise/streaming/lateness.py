@@ -39,11 +39,11 @@ def user_days(rows: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
-          available_now: bool = True) -> list[StreamingQuery]:
+          available_now: bool = True, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start both queries over `landing_dir`."""
     logs = totals.arriving_logs(spark, landing_dir, files_per_trigger)
     aside = classify(logs).filter("reason IS NOT NULL").writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
-    return [totals.run(spark, totals.write_changes(user_days(logs), f"{out_dir}/days"), f"{checkpoint_dir}/days", available_now),
+    return [totals.run(spark, totals.write_changes(user_days(logs), f"{out_dir}/days"), f"{checkpoint_dir}/days", available_now, state_partitions),
             totals.run(spark, aside, f"{checkpoint_dir}/quarantine", available_now)]
 
 

@@ -62,11 +62,12 @@ def test_state_partitions_are_bounded_whatever_the_session_says(spark, arrivals,
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "90")
     try:
-        streams = [usage.start(spark, f"{tmp_path}/landing/*", f"{tmp_path}/users", f"{tmp_path}/users-checkpoint")]
+        streams = [usage.start(spark, f"{tmp_path}/landing/*", f"{tmp_path}/users", f"{tmp_path}/users-checkpoint"),
+                   lateness.start(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", f"{tmp_path}/checkpoint", state_partitions=5)[0]]
         assert spark.conf.get("spark.sql.shuffle.partitions") == "90"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    for stream, expected in zip(streams, (64,)):
+    for stream, expected in zip(streams, (64, 5)):
         stream.awaitTermination()
         assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == expected
 
