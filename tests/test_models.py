@@ -63,6 +63,14 @@ def test_boosting_with_patience_recovers_signal(spark, planted):
     assert imp["f0"] + imp["f1"] > imp["f2"] + imp["f3"]
 
 
+def test_boosting_that_goes_on_is_fitted_twice_at_most(spark, planted, monkeypatch):
+    fits, estimator = [], MD._estimator
+    monkeypatch.setattr(MD, "_estimator", lambda p, **k: fits.append(k["maxIter"]) or estimator(p, **k))
+    p = MD.Preset("t", "gbt", {"stepSize": 0.05, "maxDepth": 2, "seed": 42}, weight="w_balanced", max_rounds=12, patience=1)
+    fitted = MD.fit_with_patience(p, planted.filter(~F.col("is_valid")), planted.filter(F.col("is_valid")))
+    assert fits == [4, 12] and fitted.best_round == len(fitted.losses) == 12
+
+
 def test_forest_scores_are_probabilities(spark, planted):
     m = MD.fit(MD.Preset("f", "forest", {"numTrees": 10, "maxDepth": 4, "featureSubsetStrategy": "sqrt", "seed": 42},
                          weight="w_balanced"), planted)
