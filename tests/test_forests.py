@@ -50,3 +50,10 @@ def test_best_split_equals_a_plain_search():
              if min(times[x[f] <= b].sum(), times[x[f] > b].sum()) >= 20}
     best = max(gains, key=gains.get)
     assert (root["feature"], root["bin"]) == best and root["gain"] == pytest.approx(gains[best], rel=1e-4)
+
+
+def test_a_preset_names_its_importances(users):
+    preset = MD.Preset("f", "forest", {"numTrees": 3, "maxDepth": 3, "featureSubsetStrategy": "sqrt", "seed": 42}, weight="w")
+    found = dict(MD.importances(MD.fit(preset, users), ("signal", "level", "noise", "constant")))
+    assert found["constant"] == 0 and sum(found.values()) == pytest.approx(1)
+    assert found["signal"] + found["level"] > found["noise"]
