@@ -68,7 +68,7 @@ def test_boosting_that_goes_on_is_fitted_twice_at_most(spark, planted, monkeypat
     monkeypatch.setattr(MD, "_estimator", lambda p, **k: fits.append(k["maxIter"]) or estimator(p, **k))
     p = MD.Preset("t", "gbt", {"stepSize": 0.05, "maxDepth": 2, "seed": 42}, weight="w_balanced", max_rounds=12, patience=1)
     fitted = MD.fit_with_patience(p, planted.filter(~F.col("is_valid")), planted.filter(F.col("is_valid")))
-    assert fits == [4, 12] and fitted.best_round == len(fitted.losses) == 12
+    assert fits == [12] and fitted.best_round == len(fitted.losses) == 12
 
 
 def test_forest_scores_are_probabilities(spark, planted):
